@@ -34,6 +34,42 @@ def order_columns(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
 
 
+def rank_in_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    slice_expr: Column,
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    count_col: str | None = None,
+) -> DataFrame:
+    """1-based position of each row within ``keys`` in ``order``, spread over slices.
+
+    ``slice_expr`` must be monotonic in ``order`` (a row in a lower slice comes
+    first). Rows are numbered inside each (keys, slice) group and shifted by the
+    sizes of the group's earlier slices, computed on the small table of slice
+    sizes. A large group is therefore sorted by many tasks, not one.
+    """
+    keys = list(keys)
+    sliced = df.withColumn("__slice", slice_expr)
+    sizes = sliced.groupBy(*keys, "__slice").agg(F.count(F.lit(1)).alias("__n"))
+    by_group = Window.partitionBy(*keys).orderBy(F.col("__slice").asc_nulls_last())
+    offsets = sizes.select(
+        *keys,
+        "__slice",
+        F.coalesce(
+            F.sum("__n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+        F.sum("__n").over(Window.partitionBy(*keys)).alias("__total"),
+    )
+    in_slice = Window.partitionBy(*keys, "__slice").orderBy(*order)
+    out = sliced.join(offsets, on=[*keys, "__slice"], how="inner").withColumn(
+        rank_col, (F.row_number().over(in_slice) + F.col("__offset")).cast("bigint")
+    )
+    if count_col:
+        out = out.withColumn(count_col, F.col("__total").cast("bigint"))
+    return out.drop("__slice", "__offset", "__total")
+
+
 def rank_events(
     df: DataFrame,
     keys: Sequence[str],
