@@ -60,8 +60,11 @@ def read_ensemble(spark: SparkSession, path: str, margin_scale: float = 2.0) ->
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("cut"),
         F.col("nodeData.split.numCategories").alias("num_categories"),
     )
-    meta = spark.read.parquet(f"{path}/treesMetadata").select("treeID", "weights").collect()
-    weights = {int(r["treeID"]): float(r["weights"]) for r in meta}
+    # tree metadata rows are (tree id, tree metadata JSON, tree weight)
+    meta_df = spark.read.parquet(f"{path}/treesMetadata")
+    tid_col, weight_col = meta_df.columns[0], meta_df.columns[2]
+    meta = meta_df.select(tid_col, weight_col).collect()
+    weights = {int(r[0]): float(r[1]) for r in meta}
     by_tree: dict[int, list] = {}
     for r in nodes.collect():  # the model's nodes, bounded by trees x 2^depth
         by_tree.setdefault(int(r["treeID"]), []).append(r)

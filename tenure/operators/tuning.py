@@ -144,6 +144,32 @@ def _tree_prefix_f1(spark, model, slicer, valid: DataFrame, counts: list[int], p
     return out
 
 
+def _job_id(job) -> str:
+    if job[0] == "trees":
+        _, k, depth, rate, idx, counts, p = job
+        return f"trees-k{k}-d{depth}-r{rate}-n{'_'.join(map(str, counts))}-f{p.fold}"
+    _, i, p = job
+    return f"single-{i}-f{p.fold}"
+
+
+def _load_scores(spark, work_dir: str) -> dict:
+    """Fold scores of fits finished by an earlier, interrupted run of the same search."""
+    try:
+        rows = spark.read.json(f"{work_dir}/scores").collect()
+    except Exception:  # nothing stored yet
+        return {}
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["job"], []).append(((int(r["candidate"]), int(r["fold"])), float(r["f1"])))
+    return out
+
+
+def _store_scores(spark, work_dir: str, jid: str, result) -> None:
+    rows = [(jid, int(i), int(f), float(v)) for (i, f), v in result]
+    spark.createDataFrame(rows, "job string, candidate int, fold int, f1 double").coalesce(1).write.mode(
+        "overwrite").json(f"{work_dir}/scores/job={jid}")
+
+
 def grid_search(
     kind: str,
     grid: list[dict],
@@ -160,6 +186,11 @@ def grid_search(
     (``c`` for logistic; ``trees``, ``depth``, ``rate`` for boosted trees).
     Returns the candidates with ``mean_f1``, ``std_f1`` and ``is_best`` (the
     highest mean, ties to the earlier candidate).
+
+    With ``work_dir``, each finished fit's fold scores are stored there, and a
+    search that was stopped resumes with the fits it has not finished. The
+    stored scores belong to one search: use a fresh ``work_dir`` when the data
+    or the grid changes.
     """
     spark = df.sparkSession
     fixed = fixed or {}
@@ -198,8 +229,19 @@ def grid_search(
         m = fit_on(p.train, sl, spec, label)
         return [((i, p.fold), f1_of(scored(m, sl, p.valid)))]
 
+    done = _load_scores(spark, work_dir) if work_dir else {}
+
+    def run_or_reuse(job):
+        jid = _job_id(job)
+        if jid in done:
+            return done[jid]
+        result = run(job)
+        if work_dir:
+            _store_scores(spark, work_dir, jid, result)
+        return result
+
     with ThreadPoolExecutor(max(1, parallelism)) as ex:
-        for result in ex.map(run, jobs):
+        for result in ex.map(run_or_reuse, jobs):
             for key, value in result:
                 scores[key] = value
     out = []

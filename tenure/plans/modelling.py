@@ -186,9 +186,9 @@ def _refit(spec: M.Spec, rows: DataFrame) -> PipelineModel:
     return M.pipeline(spec).fit(rows)
 
 
-def tune_logistic(spark: SparkSession, folder: str) -> DataFrame:
+def tune_logistic(spark: SparkSession, folder: str, grid: list[dict] = LOGISTIC_GRID) -> DataFrame:
     """Grid over C and k by five-fold F1; the best is refitted on the train split and saved."""
-    results = TU.grid_search("logistic", LOGISTIC_GRID, _train_folds(spark, folder, "train"), parallelism=PARALLELISM)
+    results = TU.grid_search("logistic", grid, _train_folds(spark, folder, "train"), parallelism=PARALLELISM)
     best = next(r for r in results if r["is_best"])
     model = _refit(M.Spec("logistic", best["k"], {"c": best["c"]}), part(spark, folder, "train"))
     model.write().overwrite().save(output_path(spark, folder, "models", "tuned_logistic"))
@@ -205,11 +205,17 @@ def _boosted_results_frame(spark, results) -> DataFrame:
     )
 
 
-def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+def _grid_tag(grid: list[dict]) -> str:
+    import hashlib
+
+    return hashlib.sha1(json.dumps(grid, sort_keys=True).encode()).hexdigest()[:10]
+
+
+def tune_boosted_trees(spark: SparkSession, folder: str, grid: list[dict] = BOOSTED_GRID) -> DataFrame:
     """Unweighted boosted-tree grid by five-fold F1; the best is refitted and scored on test."""
     ensure_checkpoint_dir(spark)
-    work = output_path(spark, folder, "tuning", "boosted_trees")
-    results = TU.grid_search("boosted_trees", BOOSTED_GRID, _train_folds(spark, folder, "train"),
+    work = output_path(spark, folder, "tuning", "boosted_trees", _grid_tag(grid))
+    results = TU.grid_search("boosted_trees", grid, _train_folds(spark, folder, "train"),
                              parallelism=PARALLELISM, work_dir=work)
     best = next(r for r in results if r["is_best"])
     spec = M.Spec("boosted_trees", best["k"], {k: best[k] for k in ("trees", "depth", "rate")})
@@ -225,11 +231,11 @@ def final_model_path(spark: SparkSession, folder: str) -> str:
     return output_path(spark, folder, "models", "final_weighted_boosted")
 
 
-def fit_final_weighted_boosted(spark: SparkSession, folder: str) -> DataFrame:
+def fit_final_weighted_boosted(spark: SparkSession, folder: str, grid: list[dict] = BOOSTED_GRID) -> DataFrame:
     """Tune with positive-class scaling on train plus validation, refit, save, score test once."""
-    work = output_path(spark, folder, "tuning", "final_weighted_boosted")
+    work = output_path(spark, folder, "tuning", "final_weighted_boosted", _grid_tag(grid))
     rows = part(spark, folder, "train", "validation")
-    results = TU.grid_search("boosted_trees", BOOSTED_GRID, S.stratified_folds(rows, k=5, seed=SEED),
+    results = TU.grid_search("boosted_trees", grid, S.stratified_folds(rows, k=5, seed=SEED),
                              parallelism=PARALLELISM, work_dir=work, fixed={"scale_pos": True})
     best = next(r for r in results if r["is_best"])
     spec = M.Spec("boosted_trees", best["k"], {**{k: best[k] for k in ("trees", "depth", "rate")}, "scale_pos": True})
