@@ -78,8 +78,21 @@ def pr_events(pull_requests: DataFrame) -> DataFrame:
     )
 
 
+_staged: set[str] = set()
+
+
 def load_pr_events(spark: SparkSession, folder: str) -> DataFrame:
-    return pr_events(read_table(spark, folder, "pull_requests"))
+    """PR events of ``folder``, staged once per process as a compact table and read back.
+
+    Every dataset job reads the events several times (horizon, first events,
+    outcome window). Staging the deduplicated, parsed events once replaces a
+    shuffle of the raw records per read with scans of a small columnar table.
+    """
+    path = output_path(spark, folder, "pr_events_latest")
+    if path not in _staged:
+        pr_events(read_table(spark, folder, "pull_requests")).write.mode("overwrite").parquet(path)
+        _staged.add(path)
+    return spark.read.parquet(path)
 
 
 def rename_features(df: DataFrame) -> DataFrame:

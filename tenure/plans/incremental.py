@@ -1,8 +1,9 @@
 """Jobs that bring stored tables up to date with newly collected records.
 
 * :func:`upsert_pages_into_pull_requests` merges collected PR records into the
-  table of latest snapshots. The table is partitioned by a hash bucket of the
-  PR id; a merge reads and rewrites only the buckets its records touch
+  table of latest snapshots. The table is partitioned by ranges of the PR id;
+  ids grow over time, so new PRs and recently changed ones fall into the few
+  newest ranges. A merge reads and rewrites only the ranges its records touch
   (dynamic partition overwrite), so its cost follows the new records, not the
   table. Re-applying the same pages changes nothing.
 * :func:`refresh_contributor_dataset` rebuilds the contributor dataset over old
@@ -28,7 +29,7 @@ from tenure.sources import versioned
 from tenure.sources.snapshots import latest_snapshots
 from tenure.sources.tables import read_table
 
-BUCKETS = 64
+ID_RANGE = 1_000_000
 
 
 def collected_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def collected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bucketed(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int"))
+    """Add ``bucket``: the id range the row belongs to."""
+    return df.withColumn("bucket", F.floor(F.col("id") / F.lit(ID_RANGE)).cast("bigint"))
 
 
 def _pick(candidates: DataFrame) -> DataFrame:
@@ -53,12 +55,12 @@ def _pick(candidates: DataFrame) -> DataFrame:
 def merge_into_snapshots(spark: SparkSession, table: str, staging: str, source: DataFrame, origin: str) -> None:
     """Merge ``source`` rows into the bucketed snapshot table at ``table``."""
     src = _bucketed(source).withColumn("origin", F.lit(origin)).withColumn("__stored", F.lit(0))
-    touched = [int(r[0]) for r in src.select("bucket").distinct().collect()]  # at most BUCKETS values
+    touched = [int(r[0]) for r in src.select("bucket").distinct().collect()]  # id ranges of the new records
     if not touched:
         return
     stored = spark.read.parquet(table).where(F.col("bucket").isin(touched)).withColumn("__stored", F.lit(1))
     merged = _pick(stored.unionByName(src.select(*stored.columns)))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
@@ -75,7 +77,8 @@ def snapshot_table(spark: SparkSession, folder: str) -> str:
         spark.read.parquet(table).limit(1).collect()
     except Exception:  # first use: load the latest snapshots of the raw table
         latest = latest_snapshots(read_table(spark, folder, "pull_requests"))
-        _bucketed(latest).withColumn("origin", F.lit("table")).write.mode("overwrite").partitionBy("bucket").parquet(table)
+        loaded = _bucketed(latest).withColumn("origin", F.lit("table")).repartition("bucket")
+        loaded.write.mode("overwrite").partitionBy("bucket").parquet(table)
     return table
 
 
