@@ -76,11 +76,16 @@ class WeightedBoostedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, Defa
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame):
+        from tenure.session import ensure_checkpoint_dir
+
+        # boosting keeps a per-row error RDD whose lineage grows every iteration;
+        # periodic checkpoints (into the shared checkpoint folder) keep it short
+        ensure_checkpoint_dir(df.sparkSession)
         params = dict(
             featuresCol=self.getFeaturesCol(), labelCol=self.getLabelCol(),
             maxIter=self.getOrDefault("trees"), maxDepth=self.getOrDefault("depth"),
             stepSize=self.getOrDefault("rate"), lossType="logistic", seed=self.getOrDefault("seed"),
-            maxBins=64, checkpointInterval=-1, subsamplingRate=1.0, featureSubsetStrategy="all",
+            maxBins=64, checkpointInterval=10, subsamplingRate=1.0, featureSubsetStrategy="all",
         )
         if self.getOrDefault("scalePos"):
             data, _ = weight_column(df, self.getLabelCol(), "scale_pos", "__w")
