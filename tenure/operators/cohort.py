@@ -145,13 +145,22 @@ def events_in_window(events: DataFrame, roles: Roles, cut: DataFrame) -> DataFra
 
 
 def label_entities(events: DataFrame, roles: Roles, cut: DataFrame) -> DataFrame:
-    """Add ``label``: 1 when the entity has an event inside its outcome window."""
-    returned = (
-        events_in_window(events, roles, cut).select(*roles.keys).distinct().withColumn("__hit", F.lit(1))
+    """Add ``label``: 1 when the entity has an event inside its outcome window.
+
+    Every entity in ``cut`` has events of its own (its cutoff is one of them),
+    so an inner join with the events keeps every entity; one aggregation per
+    entity then carries its columns and checks the window. The skewed side of
+    the join (events of very active entities) stays splittable by adaptive
+    execution, and ``cut`` is derived once.
+    """
+    ev = valid_events(events, roles).select(*roles.keys, F.col(roles.ts).alias("__ts"))
+    carried = [c for c in cut.columns if c not in roles.keys]
+    inside = (F.col("__ts") > F.col("cutoff")) & (F.col("__ts") <= F.col("outcome_end"))
+    return (
+        cut.join(ev, on=roles.keys, how="inner")
+        .groupBy(*roles.keys)
+        .agg(*[F.any_value(c).alias(c) for c in carried], F.max(inside.cast("int")).alias("label"))
     )
-    return cut.join(returned, on=roles.keys, how="left").withColumn(
-        "label", F.coalesce(F.col("__hit"), F.lit(0)).cast("int")
-    ).drop("__hit")
 
 
 def build_dataset(
@@ -219,16 +228,13 @@ def dataset_for_many_n(
         .drop("__first_ts")
     )
     cut = cutoffs(feats, roles, window, end).where(~F.col("censored"))
-    ev = valid_events(events, roles).select(*roles.keys, roles.ts)
-    hits = (
-        ev.join(cut.select(*roles.keys, "n", "cutoff", "outcome_end"), on=roles.keys)
-        .where((F.col(roles.ts) > F.col("cutoff")) & (F.col(roles.ts) <= F.col("outcome_end")))
-        .select(*roles.keys, "n")
-        .distinct()
-        .withColumn("__hit", F.lit(1))
-    )
-    out = cut.join(hits, on=[*roles.keys, "n"], how="left").withColumn(
-        "label", F.coalesce(F.col("__hit"), F.lit(0)).cast("int")
+    ev = valid_events(events, roles).select(*roles.keys, F.col(roles.ts).alias("__ts"))
+    inside = (F.col("__ts") > F.col("cutoff")) & (F.col("__ts") <= F.col("outcome_end"))
+    carried = [c for c in cut.columns if c not in (*roles.keys, "n")]
+    out = (
+        cut.join(ev, on=roles.keys, how="inner")
+        .groupBy(*roles.keys, "n")
+        .agg(*[F.any_value(c).alias(c) for c in carried], F.max(inside.cast("int")).alias("label"))
     )
     return out.select(
         F.col("n").cast("int").alias("n"), *roles.keys, "n_obs", "frac_success", "last_category",
