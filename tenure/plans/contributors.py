@@ -316,3 +316,34 @@ def event_return_dataset(spark: SparkSession, folder: str) -> DataFrame:
     )
     ds = cohort.build_dataset(events, EVENT_ROLES, n=3, window=timedelta(hours=12))
     return ds.select("user_id", *cohort.FEATURE_COLUMNS, "label")
+
+
+def retention_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Return rate of new contributors by the main language of the repository they joined.
+
+    Uses the per-repository dataset, so a contributor counts once per
+    repository; repositories without a language are grouped under null.
+    """
+    repos = read_table(spark, folder, "repositories").select("repo_id", "language")
+    per_repo = per_repository_dataset(spark, folder).join(repos, "repo_id", "left")
+    return (
+        per_repo.groupBy("language")
+        .agg(
+            F.count(F.lit(1)).alias("contributors"),
+            F.count_if(F.col("label") == 1).cast("bigint").alias("returned"),
+        )
+        .select("language", "contributors", "returned", (F.col("returned") / F.col("contributors")).alias("return_rate"))
+        .orderBy(F.desc("contributors"), F.col("language").asc_nulls_last())
+    )
+
+
+def retention_by_merged_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Return rate by how many of the first three PRs were merged (0 to 3)."""
+    ds = dataset(spark, folder)
+    merged = F.round(F.col("frac_merged") * F.col("n_obs_prs")).cast("int")
+    return (
+        ds.groupBy(merged.alias("merged_prs"))
+        .agg(F.count(F.lit(1)).alias("contributors"), F.count_if(F.col("label") == 1).cast("bigint").alias("returned"))
+        .select("merged_prs", "contributors", "returned", (F.col("returned") / F.col("contributors")).alias("return_rate"))
+        .orderBy("merged_prs")
+    )
