@@ -166,16 +166,26 @@ COMPARED = [
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validated F1 on train, then holdout metrics on validation, for three models."""
+    """Cross-validated F1 on train, then holdout metrics on validation, for three models.
+
+    The three models' cross-validations and holdout fits are independent
+    MLlib jobs and are submitted together.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = _train_folds(spark, folder, "train")
     train, valid = part(spark, folder, "train"), part(spark, folder, "validation")
-    rows = []
-    for name, spec in COMPARED:
+
+    def one(item):
+        name, spec = item
         cv = TU.cross_validate(spec, folds, parallelism=PARALLELISM).where("fold = -1").first()
         model = M.pipeline(spec).fit(train)
         m = MT.with_scores(MT.cells(M.score(model, valid))).first()
-        rows.append((name, cv["f1"], cv["std_f1"], m["accuracy"], m["precision"], m["recall"], m["f1"],
-                     m["tn"], m["fp"], m["fn"], m["tp"]))
+        return (name, cv["f1"], cv["std_f1"], m["accuracy"], m["precision"], m["recall"], m["f1"],
+                m["tn"], m["fp"], m["fn"], m["tp"])
+
+    with ThreadPoolExecutor(len(COMPARED)) as ex:
+        rows = list(ex.map(one, COMPARED))
     return spark.createDataFrame(rows, (
         "model string, cv_mean_f1 double, cv_std_f1 double, accuracy double, precision double, recall double, "
         "f1 double, tn bigint, fp bigint, fn bigint, tp bigint"
@@ -305,7 +315,11 @@ SWEEP_NUMERIC = ["n_obs_prs", *M.NUMERIC]
 
 
 def sweep_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
-    """For each N: dataset size, class counts and the baseline model's validation F1."""
+    """For each N: dataset size, class counts and the baseline model's validation F1 (stored)."""
+    return _write_once(_sweep(spark, folder), output_path(spark, folder, "cohort_size_sweep"))
+
+
+def _sweep(spark: SparkSession, folder: str) -> DataFrame:
     from tenure.operators import cohort
     from tenure.plans.contributors import PR_FEATURE_NAMES, PR_ROLES
 
