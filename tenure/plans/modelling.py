@@ -316,7 +316,11 @@ SWEEP_NUMERIC = ["n_obs_prs", *M.NUMERIC]
 
 def sweep_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
     """For each N: dataset size, class counts and the baseline model's validation F1 (stored)."""
-    return _write_once(_sweep(spark, folder), output_path(spark, folder, "cohort_size_sweep"))
+    path = output_path(spark, folder, "cohort_size_sweep")
+    if path not in _written:
+        _sweep(spark, folder).write.mode("overwrite").parquet(path)
+        _written.add(path)
+    return spark.read.parquet(path)
 
 
 def _sweep(spark: SparkSession, folder: str) -> DataFrame:
