@@ -320,10 +320,12 @@ def sweep_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
     if path not in _written:
         _sweep(spark, folder).write.mode("overwrite").parquet(path)
         _written.add(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).orderBy("n")
 
 
 def _sweep(spark: SparkSession, folder: str) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
+
     from tenure.operators import cohort
     from tenure.plans.contributors import PR_FEATURE_NAMES, PR_ROLES
 
@@ -331,8 +333,8 @@ def _sweep(spark: SparkSession, folder: str) -> DataFrame:
     many = cohort.dataset_for_many_n(events, PR_ROLES, CANDIDATE_NS).withColumnsRenamed(PR_FEATURE_NAMES)
     many = _write_once(many, output_path(spark, folder, "datasets_by_n"))
     spec = M.Spec("logistic", None, {"c": 1.0})
-    rows = []
-    for n in CANDIDATE_NS:
+
+    def one(n):
         ds = many.where(F.col("n") == n)
         counts = S.class_counts(ds, "label")
         pos, neg = counts.get(1, 0), counts.get(0, 0)
@@ -342,7 +344,10 @@ def _sweep(spark: SparkSession, folder: str) -> DataFrame:
             stages = M.encoder_stages(numeric=SWEEP_NUMERIC, k=None) + [spec.classifier("all_features")]
             model = Pipeline(stages=stages).fit(sp.where("split = 'train'"))
             f1 = TU.f1_of(M.score(model, sp.where("split = 'validation'")))
-        rows.append((n, pos + neg, pos, neg, float(f1)))
+        return (n, pos + neg, pos, neg, float(f1))
+
+    with ThreadPoolExecutor(len(CANDIDATE_NS)) as ex:
+        rows = list(ex.map(one, CANDIDATE_NS))
     return spark.createDataFrame(rows, "n int, rows bigint, positives bigint, negatives bigint, validation_f1 double")
 
 
