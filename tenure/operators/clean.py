@@ -109,6 +109,38 @@ def drop_report(df: DataFrame, dropped: Sequence[str]) -> DataFrame:
     return _decisions(df, [(c, c in gone) for c in df.columns])
 
 
+def without_empty_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table without all-null columns, and the per-column decisions."""
+    gone = empty_columns(df)
+    return df.drop(*gone), drop_report(df, gone)
+
+
+def without_url_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table without link columns (decided from names only), and the decisions."""
+    gone = url_columns(df.columns)
+    return df.drop(*gone), drop_report(df, gone)
+
+
+def without_constant_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table without single-valued columns (null counted as a value), and the decisions."""
+    gone = constant_columns(df)
+    return df.drop(*gone), drop_report(df, gone)
+
+
+def without_sparse_columns(
+    df: DataFrame, max_missing_pct: float = 95.0, exempt: Sequence[str] = ("title", "body")
+) -> tuple[DataFrame, DataFrame]:
+    """The table without columns over ``max_missing_pct`` percent missing, and the decisions."""
+    stats = column_stats(df, time_match=None)
+    gone = set(sparse_columns(stats, df.columns, max_missing_pct, exempt=exempt))
+    rows = [
+        (c, 100.0 * (stats.rows - stats.non_null[c]) / stats.rows if stats.rows else 0.0, c in gone)
+        for c in df.columns
+    ]
+    report = df.sparkSession.createDataFrame(rows, "column_name string, pct_missing double, dropped boolean")
+    return df.drop(*gone), report
+
+
 def fill_missing(df: DataFrame, values: dict[str, str] = DEFAULT_FILL) -> DataFrame:
     """Replace nulls in the named columns; other values stay byte for byte."""
     cols = [

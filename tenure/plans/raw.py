@@ -51,39 +51,24 @@ def describe_all_columns(spark: SparkSession, folder: str) -> DataFrame:
     return P.describe_all(flat_prs(spark, folder))
 
 
-def _drop_job(spark: SparkSession, folder: str, rule: str) -> tuple[DataFrame, DataFrame]:
-    flat = flat_prs(spark, folder)
-    if rule == "url":
-        gone = C.url_columns(flat.columns)
-    else:
-        stats = C.column_stats(flat, time_match=None)
-        gone = C.empty_columns(flat, stats) if rule == "empty" else C.constant_columns(flat, stats)
-    return C.drop_report(flat, gone), flat.drop(*gone)
-
-
 def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Which columns are null in every row (the narrowed table is the second result of the rule)."""
-    return _drop_job(spark, folder, "empty")[0]
+    """Which columns of the flattened table are null in every row (``C.without_empty_columns`` drops them)."""
+    return C.without_empty_columns(flat_prs(spark, folder))[1]
 
 
 def drop_url_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return _drop_job(spark, folder, "url")[0]
+    """Which columns are link columns, by name only."""
+    return C.without_url_columns(flat_prs(spark, folder))[1]
 
 
 def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return _drop_job(spark, folder, "constant")[0]
+    """Which columns hold exactly one distinct value, counting null as a value."""
+    return C.without_constant_columns(flat_prs(spark, folder))[1]
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Percent missing of each column and whether it is over 95% (title and body exempt)."""
-    flat = flat_prs(spark, folder)
-    stats = C.column_stats(flat, time_match=None)
-    gone = set(C.sparse_columns(stats, flat.columns, 95.0, exempt=("title", "body")))
-    rows = [
-        (c, 100.0 * (stats.rows - stats.non_null[c]) / stats.rows if stats.rows else 0.0, c in gone)
-        for c in flat.columns
-    ]
-    return spark.createDataFrame(rows, "column_name string, pct_missing double, dropped boolean")
+    return C.without_sparse_columns(flat_prs(spark, folder))[1]
 
 
 def fill_missing_text(spark: SparkSession, folder: str) -> DataFrame:
