@@ -12,11 +12,11 @@ SQL_DIR = _os.path.join(_os.path.dirname(__file__), "sql")
 
 
 def sql_text(name: str) -> str:
-    """Reference SQL (DuckDB dialect) that states what the job ``name`` returns."""
+    """SQL (DuckDB dialect) stating what the job ``name`` returns, used to check it."""
     with open(_os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         return fh.read()
 
 
 def sql_names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs whose result is also stated as SQL."""
     return sorted(f[:-4] for f in _os.listdir(SQL_DIR) if f.endswith(".sql"))
