@@ -86,8 +86,7 @@ class DatasetUpdater:
                 closing = None
         authors = touched if closing is None else touched.unionByName(closing)
         authors = authors.distinct()
-        prs = sink.current(spark, self._prs(spark), ["pull_id"], newest=["last_event_at"])
-        their_prs = prs.join(authors, "author_id", "left_semi")
+        their_prs = sink.current(spark, self._prs(spark), ["pull_id"], newest=["last_event_at"], only=authors)
         events = their_prs.where(F.col("opened_at").isNotNull())
         feats = cohort.entity_features(events, PR_ROLES, self.n)
         feats.select("author_id", "cutoff").write.mode("overwrite").parquet(f"{self.base}/cutoffs/changes/batch_id={batch_id}")
