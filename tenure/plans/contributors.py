@@ -68,6 +68,7 @@ def pr_events(pull_requests: DataFrame) -> DataFrame:
     latest = latest_snapshots(slim, "id", "fetched_at")
     return latest.select(
         "id",
+        "fetched_at",
         "user_id",
         "user_login",
         "repo_id",

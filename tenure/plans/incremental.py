@@ -6,8 +6,10 @@
   newest ranges. A merge reads and rewrites only the ranges its records touch
   (dynamic partition overwrite), so its cost follows the new records, not the
   table. Re-applying the same pages changes nothing.
-* :func:`refresh_contributor_dataset` rebuilds the contributor dataset over old
-  and new records and publishes it as a new version (atomic replace).
+* :func:`refresh_contributor_dataset` applies new records to the stored state
+  (latest events, cutoffs, dataset, horizon), recomputing only the contributors
+  the records or the moved horizon affect, and commits the state as a new
+  version (atomic replace; a stopped refresh leaves the previous version).
 * :func:`resume_collection` turns stored API pages into records in several
   runs. A page and its records are one row of the collection table, written by
   one job commit per run, so a page is either fully written or absent; a
@@ -22,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.functions.time import parse_utc
-from tenure.plans.contributors import contributor_dataset, pr_events
+from tenure.plans.contributors import WINDOW, pr_events
 from tenure.session import output_path
 from tenure.sources import pages as pg
-from tenure.sources import versioned
+from tenure.sources.versioned import commit_state, last_commit, read_state
 from tenure.sources.snapshots import latest_snapshots
 from tenure.sources.tables import read_table
 
@@ -92,14 +94,85 @@ def upsert_pages_into_pull_requests(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def _state_parts(events: DataFrame, end_of_data, n: int, window) -> dict[str, DataFrame]:
+    from tenure.operators import cohort
+    from tenure.plans.contributors import PR_ROLES, rename_features
+
+    feats = cohort.entity_features(events, PR_ROLES, n)
+    cut = cohort.cutoffs(feats, PR_ROLES, window, end_of_data)
+    labelled = cohort.label_entities(events, PR_ROLES, cut.where(~F.col("censored")))
+    dataset = rename_features(labelled.select("user_id", *cohort.FEATURE_COLUMNS, "label"))
+    return {"cutoffs": feats.select("user_id", "cutoff"), "dataset": dataset}
+
+
+def build_state(spark: SparkSession, raw: DataFrame, base: str, n: int = 3, window=WINDOW) -> int:
+    """Full build: latest events, every eligible contributor's cutoff, the dataset and the horizon."""
+    events = pr_events(raw)
+    h = events.agg(F.max("ts")).first()[0]
+    parts = {"events": events, **_state_parts(events, F.lit(h), n, window)}
+    parts["horizon"] = spark.createDataFrame([(h,)], "horizon timestamp")
+    return commit_state(spark, base, parts)
+
+
+def refresh_state(spark: SparkSession, new_raw: DataFrame, base: str, n: int = 3, window=WINDOW) -> int:
+    """Apply new records to the committed state, recomputing only the contributors they affect.
+
+    Affected contributors: authors of PRs with new records (old and new
+    author), and contributors whose outcome window closes (or reopens) between
+    the previous and the new horizon, read from the stored cutoffs. Everyone
+    else keeps their stored row. The result equals a full rebuild over old and
+    new records together.
+    """
+    from tenure.functions.time import as_span, plus
+
+    old_events = read_state(spark, base, "events")
+    old_h = read_state(spark, base, "horizon").first()[0]
+    fresh = pr_events(new_raw)
+    ids = fresh.select("id")
+    replaced = old_events.join(ids, "id", "left_semi")
+    candidates = replaced.withColumn("__new", F.lit(0)).unionByName(fresh.withColumn("__new", F.lit(1)))
+    cols = old_events.columns
+    winners = (
+        candidates.groupBy("id")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("fetched_at", "__new")).alias("__r"))
+        .select(*[F.col("__r").getField(c).alias(c) for c in cols])
+    )
+    events = old_events.join(ids, "id", "left_anti").unionByName(winners)
+    staged = f"{base}/_staging_events"
+    events.write.mode("overwrite").parquet(staged)
+    events = spark.read.parquet(staged)
+    new_h = events.agg(F.max("ts")).first()[0]
+    lo, hi = (old_h, new_h) if old_h is None or new_h is None or old_h <= new_h else (new_h, old_h)
+    end = plus(F.col("cutoff"), as_span(window))
+    moving = read_state(spark, base, "cutoffs").where((end > F.lit(lo)) & (end <= F.lit(hi))).select("user_id")
+    touched = replaced.select("user_id").unionByName(fresh.select("user_id"))
+    affected = touched.unionByName(moving).where(F.col("user_id").isNotNull()).distinct()
+    affected_path = f"{base}/_staging_affected"
+    affected.write.mode("overwrite").parquet(affected_path)
+    affected = spark.read.parquet(affected_path)
+    their_events = events.join(affected, "user_id", "left_semi")
+    redone = _state_parts(their_events, F.lit(new_h), n, window)
+    def keep(name):
+        return read_state(spark, base, name).join(affected, "user_id", "left_anti")
+
+    parts = {
+        "events": events,
+        "cutoffs": keep("cutoffs").unionByName(redone["cutoffs"]),
+        "dataset": keep("dataset").unionByName(redone["dataset"]),
+        "horizon": spark.createDataFrame([(new_h,)], "horizon timestamp"),
+    }
+    return commit_state(spark, base, parts)
+
+
 def refresh_contributor_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the dataset over stored and newly collected records; publish it atomically."""
+    """Bring the stored dataset up to date with newly collected records (incremental, atomic)."""
+    base = output_path(spark, folder, "contributor_state")
     raw = read_table(spark, folder, "pull_requests")
-    new = collected_records(spark, folder)
-    combined = raw.unionByName(new.select(*raw.columns))
-    base = output_path(spark, folder, "contributor_dataset_versions")
-    versioned.publish(contributor_dataset(pr_events(combined)), base)
-    return versioned.read_current(spark, base).drop("v")
+    if last_commit(spark, base) is None:
+        build_state(spark, raw, base)
+    new = collected_records(spark, folder).select(*raw.columns)
+    refresh_state(spark, new, base)
+    return read_state(spark, base, "dataset")
 
 
 COLLECTION_SCHEMA = "page_id bigint, run int, requested_at timestamp, records bigint"

@@ -34,3 +34,33 @@ def read_current(spark: SparkSession, base: str) -> DataFrame:
     if v is None:
         raise FileNotFoundError(f"no version of {base} has been published")
     return spark.read.parquet(f"{base}/v={v}")
+
+
+def last_commit(spark: SparkSession, base: str) -> int | None:
+    """Greatest committed version of a multi-table state at ``base``."""
+    try:
+        v = spark.read.parquet(f"{base}/commits").agg(F.max("v")).first()[0]
+    except Exception:  # nothing committed yet
+        return None
+    return None if v is None else int(v)
+
+
+def commit_state(spark: SparkSession, base: str, parts: dict[str, DataFrame]) -> int:
+    """Write every part of the next version, then record the version as committed.
+
+    A stop before the commit row is written leaves the previous version
+    current; the next attempt rewrites the same version number.
+    """
+    cur = last_commit(spark, base)
+    nxt = 1 if cur is None else cur + 1
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{base}/v={nxt}/{name}")
+    spark.createDataFrame([(nxt,)], "v int").write.mode("append").parquet(f"{base}/commits")
+    return nxt
+
+
+def read_state(spark: SparkSession, base: str, name: str, version: int | None = None) -> DataFrame:
+    v = last_commit(spark, base) if version is None else version
+    if v is None:
+        raise FileNotFoundError(f"no state committed at {base}")
+    return spark.read.parquet(f"{base}/v={v}/{name}")

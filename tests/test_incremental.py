@@ -51,3 +51,21 @@ def test_resumed_collection_equals_one_shot(spark, data_dir, tmp_path):
     b = want.select(*cols).withColumn("labels", F.to_json("labels")).withColumn("requested_reviewers", F.to_json("requested_reviewers"))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_two_refreshes_equal_a_full_rebuild(spark, data_dir, tmp_path):
+    from tenure.plans.contributors import contributor_dataset, pr_events
+
+    folder = os.path.join(data_dir, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "pull_requests.parquet"))
+    new = incremental.collected_records(spark, folder).select(*raw.columns)
+    base = str(tmp_path / "state")
+    incremental.build_state(spark, raw, base)
+    incremental.refresh_state(spark, new.where(F.col("id") % 2 == 0), base)
+    incremental.refresh_state(spark, new.where(F.col("id") % 2 == 1), base)
+    from tenure.sources.versioned import read_state
+
+    got = read_state(spark, base, "dataset")
+    want = contributor_dataset(pr_events(raw.unionByName(new)))
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
