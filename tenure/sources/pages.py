@@ -65,6 +65,21 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+def read_json_pages(spark, path: str, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Records from downloaded page files, each a JSON array of PR objects.
+
+    Spark's JSON reader splits top-level arrays into one row per element; the
+    declared schema avoids an inference pass, and a file that is not valid
+    JSON fails the read instead of yielding partial pages.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
+
+
 def classify_pages(pages: DataFrame, payload: str = "payload", status: str = "status") -> DataFrame:
     """Add ``ok`` (200 with a JSON-array body), ``unreadable`` and ``n_records``."""
     length = F.json_array_length(F.col(payload))

@@ -190,3 +190,22 @@ def test_quartiles_interpolate(spark):
     r = P.describe_numeric(df, ["x"]).first()
     assert (r["q25"], r["q50"], r["q75"]) == (2.0, 3.0, 4.0)
     assert r["std"] == pytest.approx(math.sqrt(sum((v - 4) ** 2 for v in [1, 2, 3, 4, 10]) / 4))
+
+
+def test_json_page_files(spark, tmp_path):
+    # made-up downloaded pages: two pages of records and one empty page
+    pages = [
+        [{"id": 1, "title": "a", "body": "x\n\"y\", z\\\\", "user": None, "labels": ["l"]},
+         {"id": 2, "title": "b", "user": {"login": "u", "id": 5}, "head": {"repo_id": 9}}],
+        [{"id": 3, "title": "c", "auto_merge": "merge"}],
+        [],
+    ]
+    for i, page in enumerate(pages):
+        (tmp_path / f"page{i}.json").write_text(json.dumps(page, indent=2))
+    flat = flatten(pg.read_json_pages(spark, str(tmp_path)))
+    rows = {r["id"]: r for r in flat.collect()}
+    assert set(rows) == {1, 2, 3}
+    assert rows[1]["user_id"] is None and rows[1]["labels"] == ["l"]
+    assert rows[1]["body"] == 'x\n"y", z\\\\'
+    assert rows[2]["user_id"] == 5 and rows[2]["head_repo_id"] == 9
+    assert rows[3]["auto_merge"] == "merge" and rows[2]["auto_merge"] is None
