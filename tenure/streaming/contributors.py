@@ -53,8 +53,8 @@ def pr_summaries(stream: DataFrame) -> DataFrame:
 class DatasetUpdater:
     """``foreachBatch`` handler that keeps the PR, cutoff and dataset tables current."""
 
-    def __init__(self, base: str, n: int = 3, window: timedelta = timedelta(days=180)):
-        self.base, self.n, self.window = base, n, window
+    def __init__(self, base: str, n: int = 3, window: timedelta = timedelta(days=180), compact_every: int = 20):
+        self.base, self.n, self.window, self.compact_every = base, n, window, compact_every
 
     def _prs(self, spark) -> str:
         return f"{self.base}/prs"
@@ -93,6 +93,9 @@ class DatasetUpdater:
         cut = cohort.cutoffs(feats, PR_ROLES, self.window, F.lit(horizon)).where(~F.col("censored"))
         rows = cohort.label_entities(events, PR_ROLES, cut).select("author_id", *cohort.FEATURE_COLUMNS, "label")
         rows.withColumnsRenamed(NAMES).write.mode("overwrite").parquet(f"{self.base}/dataset/changes/batch_id={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            sink.compact(spark, self._prs(spark), ["pull_id"], newest=["last_event_at"])
+            sink.compact(spark, f"{self.base}/cutoffs", ["author_id"])
 
 
 def run(stream: DataFrame, base: str, checkpoint: str):
