@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     ap.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from the launcher")
     ap.add_argument("--output-dir", default=None, help="shared folder for written tables (spark.tenure.output.dir)")
     ap.add_argument("--show", type=int, default=20, help="rows to print")
-    ap.add_argument("--write", default=None, help="write the result as Parquet to this path instead of printing")
+    ap.add_argument("--write", default=None, help="write the result as Parquet to this new path instead of printing")
     args = ap.parse_args(argv)
 
     from tenure.session import OUTPUT_CONF, builder
@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     spark = b.getOrCreate()
     result = available[args.job](spark, args.folder)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     else:
         result.show(args.show, truncate=False)
 

@@ -17,14 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_with_positions(df: DataFrame, order: Sequence[Column], path: str, col: str = "position") -> DataFrame:
-    """Write ``df`` sorted by ``order`` to ``path`` and return it with 1-based positions."""
+def sort_with_positions(
+    df: DataFrame, order: Sequence[Column], path: str, col: str = "position", mode: str = "errorifexists"
+) -> DataFrame:
+    """Write ``df`` sorted by ``order`` to ``path`` and return it with 1-based positions.
+
+    ``mode="overwrite"`` replaces an earlier table at ``path``.
+    """
     tagged = (
         df.orderBy(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__mono", F.monotonically_increasing_id())
     )
-    tagged.write.mode("overwrite").parquet(path)
+    tagged.write.mode(mode).parquet(path)
     stored = df.sparkSession.read.parquet(path)
     local = F.col("__mono") - F.shiftleft(F.col("__part").cast("bigint"), 33)
     sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

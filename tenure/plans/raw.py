@@ -100,7 +100,7 @@ def sort_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
         "fetched_at",
     )
     order = [F.col(c).asc_nulls_last() for c in ("user_login", "created_at", "id", "fetched_at")]
-    out = sort_with_positions(raw, order, output_path(spark, folder, "pull_requests_sorted"))
+    out = sort_with_positions(raw, order, output_path(spark, folder, "pull_requests_sorted"), mode="overwrite")
     return out.select("position", "user_login", "created_at", "id", "fetched_at")
 
 
@@ -134,7 +134,7 @@ def contributor_history(spark: SparkSession, folder: str, login: str | None = No
         F.coalesce("title", F.lit("no_title")).alias("title"),
     )
     order = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
-    out = sort_with_positions(rows, order, output_path(spark, folder, "contributor_history"), col="seq")
+    out = sort_with_positions(rows, order, output_path(spark, folder, "contributor_history"), col="seq", mode="overwrite")
     return out.select("seq", "user_login", "id", "created_at", "merged_at", "title")
 
 
@@ -210,6 +210,6 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flattened table as CSV with a header, read it back with declared types."""
     flat = flat_prs(spark, folder)
     path = output_path(spark, folder, "pull_requests_csv")
-    csvio.write_csv(flat, path)
+    csvio.write_csv(flat, path, mode="overwrite")
     back = csvio.read_csv(spark, path, csvio.csv_schema(flat))
     return back.select("id", "title", "body", "user_login", "created_at", "labels", "fetched_at")

@@ -44,9 +44,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output at ``path``."""
-    csv_ready(df).write.mode("overwrite").options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files with a header; ``mode="overwrite"`` replaces earlier output."""
+    csv_ready(df).write.mode(mode).options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
