@@ -76,24 +76,32 @@ class CategoryIndicators(Estimator, _CategoryParams, DefaultParamsReadable, Defa
         )
 
 
-def mutual_information(df: DataFrame, features_col: str, label_col: str, bins: int = 10) -> DataFrame:
+def mutual_information(
+    df: DataFrame, features_col: str, label_col: str, bins: int = 10, approx: bool = False, accuracy: int = 10000
+) -> DataFrame:
     """Mutual information (nats) of each vector entry with the label: ``(feature_index, mi)``.
 
     The vector is unpivoted to ``(index, value, label)``. Distinct counts and
-    deciles are aggregated per feature (exact percentiles keep one counter per
-    distinct value), each value is binned against its feature's deciles, and
-    the joint counts of (bin, label) give the score. No step gathers a
-    feature's rows into one task.
+    deciles are aggregated per feature, each value is binned against its
+    feature's deciles, and the joint counts of (bin, label) give the score.
+    Exact deciles interpolate between order statistics and keep one counter
+    per distinct value of a feature; with ``approx`` they come from mergeable
+    quantile sketches (rank error ``1/accuracy``), whose size does not grow
+    with the data.
     """
     long = df.select(
         F.posexplode(vector_to_array(F.col(features_col))).alias("feature_index", "value"),
         F.col(label_col).cast("int").alias("y"),
     )
     per_value = long.groupBy("feature_index", "value", "y").agg(F.count(F.lit(1)).alias("n"))
-    shape = per_value.groupBy("feature_index").agg(
-        F.count_distinct("value").alias("n_values"),
-        F.percentile("value", F.array(*[F.lit(q) for q in DECILES]), F.col("n")).alias("deciles"),
-    )
+    counts = per_value.groupBy("feature_index").agg(F.count_distinct("value").alias("n_values"))
+    if approx:
+        cuts = long.groupBy("feature_index").agg(F.percentile_approx("value", DECILES, accuracy).alias("deciles"))
+    else:
+        cuts = per_value.groupBy("feature_index").agg(
+            F.percentile("value", F.array(*[F.lit(q) for q in DECILES]), F.col("n")).alias("deciles")
+        )
+    shape = counts.join(cuts, "feature_index")
     binned = per_value.join(F.broadcast(shape), "feature_index").withColumn(
         "bin",
         F.when(F.col("n_values") <= bins, F.col("value")).otherwise(

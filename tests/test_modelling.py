@@ -156,3 +156,15 @@ def test_attributions_add_up_and_model_reloads(spark, tmp_path):
     for k, total in totals.items():
         p = a[k]
         assert total == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+
+
+def test_approximate_mutual_information_is_close(spark):
+    from pyspark.ml import Pipeline
+
+    df = planted(spark, n=1500, seed=11)
+    prepared = Pipeline(stages=M.encoder_stages(k=None)).fit(df).transform(df)
+    exact = {r["feature_index"]: r["mi"] for r in mutual_information(prepared, "all_features", "label").collect()}
+    approx = {r["feature_index"]: r["mi"] for r in mutual_information(prepared, "all_features", "label", approx=True).collect()}
+    assert exact.keys() == approx.keys()
+    for i in exact:
+        assert approx[i] == pytest.approx(exact[i], abs=0.01)
