@@ -49,10 +49,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     csv_ready(df).write.mode(mode).options(**_COMMON).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with declared column types."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV written by :func:`write_csv`.
+
+    With a declared ``schema`` no inference pass runs and every value comes
+    back exactly; without one, column types are inferred from the data (an
+    extra pass over the files).
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
-        spark.read.schema(schema)
+        reader
         .options(**_COMMON)
         .option("multiLine", "true")
         .option("nullValue", "\u0000")
