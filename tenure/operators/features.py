@@ -68,6 +68,7 @@ class CategoryIndicators(Estimator, _CategoryParams, DefaultParamsReadable, Defa
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> CategoryIndicatorsModel:
+        # the categories of a low-cardinality column, one row each
         values = [r[0] for r in df.select(self.getInputCol()).distinct().collect()]
         cats = sorted((v for v in values if v is not None), key=lambda s: s.encode("utf-8"))
         return CategoryIndicatorsModel(
@@ -102,6 +103,7 @@ def mutual_information(
             F.percentile("value", F.array(*[F.lit(q) for q in DECILES]), F.col("n")).alias("deciles")
         )
     shape = counts.join(cuts, "feature_index")
+    # one row per feature: small by construction
     binned = per_value.join(F.broadcast(shape), "feature_index").withColumn(
         "bin",
         F.when(F.col("n_values") <= bins, F.col("value")).otherwise(
