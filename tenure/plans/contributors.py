@@ -348,3 +348,29 @@ def retention_by_merged_count(spark: SparkSession, folder: str) -> DataFrame:
         .select("merged_prs", "contributors", "returned", (F.col("returned") / F.col("contributors")).alias("return_rate"))
         .orderBy("merged_prs")
     )
+
+
+def contributor_funnel(spark: SparkSession, folder: str, max_n: int = 10) -> DataFrame:
+    """How many contributors reach their k-th PR (k = 1..max_n), and how many of those have an
+    observable 180-day outcome after it; the numbers behind choosing the freeze point N."""
+    from pyspark.sql import Window
+
+    from tenure.functions.time import plus
+    from tenure.operators.ranking import order_columns
+
+    events = load_pr_events(spark, folder)
+    end = cohort.horizon(events, PR_ROLES)
+    w = Window.partitionBy("user_id").orderBy(*order_columns("ts", ["id"]))
+    ranked = (
+        cohort.valid_events(events, PR_ROLES)
+        .withColumn("k", F.row_number().over(w))
+        .where(F.col("k") <= max_n)
+    )
+    return (
+        ranked.groupBy(F.col("k").cast("int").alias("k"))
+        .agg(
+            F.count(F.lit(1)).alias("contributors"),
+            F.count_if(plus(F.col("ts"), WINDOW) <= end).cast("bigint").alias("observable"),
+        )
+        .orderBy("k")
+    )
