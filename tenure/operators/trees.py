@@ -209,7 +209,10 @@ def explain_rows(df: DataFrame, ens: Ensemble, features_col: str, key: str, name
     """One row per (key, feature): feature value, attribution and base value."""
     from pyspark.ml.functions import vector_to_array
 
+    from tenure.session import ship_package
+
     spark = df.sparkSession
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
     base = base_value(ens)
     names_b = list(names)

@@ -108,8 +108,11 @@ def cross_validate(spec: M.Spec, df: DataFrame, fold_col: str = "fold", label: s
 
 def _tree_prefix_f1(spark, model, slicer, valid: DataFrame, counts: list[int], path: str, label: str = "label") -> list[float]:
     """F1 on ``valid`` of the first m trees for each m in ``counts``, from one fitted model."""
+    from tenure.session import ship_package
+
     model.write().overwrite().save(path)
     ens = T.read_ensemble(spark, path)
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(ens)
     names = [f"m{m}" for m in counts]
 

@@ -64,3 +64,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/_checkpoints")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the current application.
+
+    Tree scoring and attributions run Python code from this package inside
+    tasks. When the package is not installed on the executors, it is zipped
+    into the shared folder and added with ``addPyFile`` once per application.
+    On a remote shared folder, install the package on the cluster instead.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    folder = shared_dir(spark) + "/_pyfiles"
+    if "://" in folder and not folder.startswith("file:"):
+        _shipped.add(app)
+        return
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(local, f"tenure-{app}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _shipped.add(app)
