@@ -110,26 +110,32 @@ def value_frequencies(df: DataFrame, columns: Sequence[str] | None = None) -> Da
 def audit(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: type, missing count, percent missing (2 places, half-even) and distinct count.
 
-    Sorted by percent missing descending, then column name. With ``approx``
-    the distinct counts come from HyperLogLog++ sketches (relative standard
-    deviation ``rsd``) merged across tasks, instead of a shuffle of values.
+    Sorted by percent missing descending, then column name. The exact audit
+    takes non-null and distinct counts from one pass of value frequencies;
+    with ``approx`` the distinct counts come from HyperLogLog++ sketches
+    (relative standard deviation ``rsd``) merged across tasks, so no values
+    are shuffled.
     """
-    summary = column_summary(df, approx_distinct=approx, rsd=rsd)
     if approx:
-        distinct = summary.select("column_name", F.col("approx_distinct").alias("__d"))
+        summary = column_summary(df, approx_distinct=True, rsd=rsd).select(
+            "column_name", "non_null", F.col("approx_distinct").alias("distinct_values")
+        )
     else:
-        distinct = value_frequencies(df).select("column_name", F.col("distinct_values").alias("__d"))
-    missing_n = F.col("rows") - F.col("non_null")
+        summary = value_frequencies(df).select(
+            "column_name", F.col("count").alias("non_null"), "distinct_values"
+        )
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    non_null = F.coalesce("non_null", F.lit(0))
+    missing_n = rows - non_null
     return (
         _columns_frame(df)
-        .join(summary, "column_name")
-        .join(distinct, "column_name", "left")
+        .join(summary, "column_name", "left")
         .select(
             "column_name",
             "data_type",
             missing_n.cast("bigint").alias("missing"),
-            round_half_even(F.lit(100.0) * missing_n / F.col("rows")).alias("pct_missing"),
-            F.coalesce("__d", F.lit(0)).cast("bigint").alias("distinct_values"),
+            round_half_even(F.lit(100.0) * missing_n / rows).alias("pct_missing"),
+            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         )
         .orderBy(F.desc("pct_missing"), "column_name")
     )
