@@ -168,3 +168,21 @@ def test_approximate_mutual_information_is_close(spark):
     assert exact.keys() == approx.keys()
     for i in exact:
         assert approx[i] == pytest.approx(exact[i], abs=0.01)
+
+
+def test_category_encoder_orders_and_handles_unknown(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from tenure.operators.features import CategoryIndicators
+
+    fit_rows = spark.createDataFrame([("b",), ("B",), (None,), ("a",)], "author_association string")
+    model = CategoryIndicators(inputCol="author_association", outputCol="v").fit(fit_rows)
+    assert model.names() == ["author_association_B", "author_association_a", "author_association_b",
+                             "author_association_nan"]
+    # "ONLY_IN_HOLDOUT" is a made-up category never seen when fitting
+    new_rows = spark.createDataFrame([("a",), (None,), ("ONLY_IN_HOLDOUT",)], "author_association string")
+    out = {r["author_association"]: r["x"] for r in
+           model.transform(new_rows).select("author_association", vector_to_array("v").alias("x")).collect()}
+    assert out["a"] == [0.0, 1.0, 0.0, 0.0]
+    assert out[None] == [0.0, 0.0, 0.0, 1.0]
+    assert out["ONLY_IN_HOLDOUT"] == [0.0, 0.0, 0.0, 0.0]
