@@ -15,7 +15,6 @@ from a thread pool (``parallelism``) so that small fits overlap on the cluster.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -221,7 +220,7 @@ def grid_search(
             sl = p.slicer(k)
             spec = M.Spec("boosted_trees", k, {"trees": max(counts), "depth": depth, "rate": rate, **fixed})
             model = fit_on(p.train, sl, spec, label)
-            path = f"{work_dir}/k{k}_d{depth}_r{rate}_f{p.fold}_{uuid.uuid4().hex[:8]}"
+            path = f"{work_dir}/models/{_job_id(job)}"
             f1s = _tree_prefix_f1(spark, model, sl, p.valid, counts, path, label)
             by_count = dict(zip(counts, f1s))
             return [((i, p.fold), by_count[grid[i]["trees"]]) for i in idx]
