@@ -114,10 +114,15 @@ def clean_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
         "overwrite"
     ).parquet(output_path(spark, folder, "pull_requests_clean_dropped"))
     stored = spark.read.parquet(path)
-    return stored.select(
-        "id", "user_id", "user_login", "title", "body", "author_association",
-        "created_at", "merged_at", "closed_at", "updated_at", "state",
-    )
+    # listed columns that a rule dropped for this data (e.g. a state that never varies) come back null
+    listed = {
+        "id": "bigint", "user_id": "bigint", "user_login": "string", "title": "string", "body": "string",
+        "author_association": "string", "created_at": "timestamp", "merged_at": "timestamp",
+        "closed_at": "timestamp", "updated_at": "timestamp", "state": "string",
+    }
+    return stored.select(*[
+        F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c) for c, t in listed.items()
+    ])
 
 
 def contributor_history(spark: SparkSession, folder: str, login: str | None = None) -> DataFrame:
