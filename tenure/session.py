@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 _shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def _package_archive(path: str) -> None:
+    """Zip this package's sources with fixed timestamps, so the bytes depend on the sources only."""
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    entries = []
+    for base, _, files in os.walk(package_dir):
+        for name in files:
+            if name.endswith((".py", ".sql")):
+                full = os.path.join(base, name)
+                entries.append((os.path.relpath(full, root), full))
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for arcname, full in sorted(entries):
+            info = zipfile.ZipInfo(arcname, date_time=(2000, 1, 1, 0, 0, 0))
+            info.compress_type = zipfile.ZIP_DEFLATED
+            with open(full, "rb") as fh:
+                zf.writestr(info, fh.read())
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -74,29 +96,23 @@ def ship_package(spark: SparkSession) -> None:
 
     Tree scoring and attributions run Python code from this package inside
     tasks. When the package is not installed on the executors, it is zipped
-    into the shared folder and added with ``addPyFile`` once per application.
+    into the shared folder and added with ``addPyFile`` once per application;
+    concurrent callers (tuning threads) wait for the first one.
     On a remote shared folder, install the package on the cluster instead.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _shipped:
-        return
-    folder = shared_dir(spark) + "/_pyfiles"
-    if "://" in folder and not folder.startswith("file:"):
+    with _ship_lock:
+        if app in _shipped:
+            return
+        folder = shared_dir(spark) + "/_pyfiles"
+        if "://" in folder and not folder.startswith("file:"):
+            _shipped.add(app)
+            return
+        local = folder[len("file:"):] if folder.startswith("file:") else folder
+        os.makedirs(local, exist_ok=True)
+        archive = os.path.join(local, f"tenure-{app}.zip")
+        if not os.path.exists(archive):
+            _package_archive(archive)
+        sc.addPyFile(archive)
         _shipped.add(app)
-        return
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(package_dir)
-    archive = os.path.join(local, f"tenure-{app}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(archive)
-    _shipped.add(app)
