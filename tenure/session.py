@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +39,20 @@ def builder(app: str = "tenure", master: str | None = None, shuffle_partitions:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Root folder for written tables, taken from the session's settings."""
+    """Root folder for written tables, taken from the session's settings.
+
+    A session on one machine (``local[...]``) that names no folder gets a
+    temporary one; on a cluster a missing setting is an error, because other
+    machines could not read what this one writes.
+    """
     root = spark.conf.get(OUTPUT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         ckpt = spark.sparkContext.getCheckpointDir()
         if ckpt:
             root = ckpt.rsplit("/", 1)[0]
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tenure-")
+        spark.conf.set(OUTPUT_CONF, root)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or spark.tenure.output.dir) "
@@ -73,8 +84,6 @@ _ship_lock = threading.Lock()
 
 def _package_archive(path: str) -> None:
     """Zip this package's sources with fixed timestamps, so the bytes depend on the sources only."""
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     entries = []
@@ -94,25 +103,17 @@ def _package_archive(path: str) -> None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the current application.
 
-    Tree scoring and attributions run Python code from this package inside
-    tasks. When the package is not installed on the executors, it is zipped
-    into the shared folder and added with ``addPyFile`` once per application;
-    concurrent callers (tuning threads) wait for the first one.
-    On a remote shared folder, install the package on the cluster instead.
+    The package is zipped on the machine that runs the application and sent to
+    every executor with ``addPyFile``, once per application; concurrent callers
+    (tuning threads) wait for the first one. Executors need no shared folder
+    and no installed copy.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     with _ship_lock:
         if app in _shipped:
             return
-        folder = shared_dir(spark) + "/_pyfiles"
-        if "://" in folder and not folder.startswith("file:"):
-            _shipped.add(app)
-            return
-        local = folder[len("file:"):] if folder.startswith("file:") else folder
-        os.makedirs(local, exist_ok=True)
-        archive = os.path.join(local, f"tenure-{app}.zip")
-        if not os.path.exists(archive):
-            _package_archive(archive)
+        archive = os.path.join(tempfile.mkdtemp(prefix="tenure-pyfiles-"), "tenure.zip")
+        _package_archive(archive)
         sc.addPyFile(archive)
         _shipped.add(app)
