@@ -5,6 +5,7 @@ columns of ``documents``; the last returns the pieces of the sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenure.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
 from tenure.llm.tables import read, stored
@@ -16,7 +17,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return line_dedup.drop_frequent_lines(docs, line_dedup.add_documents(docs)).select(docs.columns)
+    cleaned = line_dedup.drop_frequent_lines(docs, line_dedup.add_documents(docs))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

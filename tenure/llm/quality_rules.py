@@ -122,13 +122,16 @@ def filter_documents(docs: DataFrame, text: str = "text", host: str = "source")
     """The documents that pass, with the columns they came with.
 
     The texts are counted twice, once for the hosts and once to decide, so that
-    no text is written or shuffled.
+    no text is written or shuffled. Asking for the row's place keeps the
+    optimizer from moving the filter below the counts, where it would repeat
+    them for every mention.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
     counted = text_counts(docs.select(row, F.col(text).alias("__text"), F.col(host).alias("__source")), "__text")
-    return (
-        judge(counted.withColumn("base_failed", base_failed()), "__source").where("kept").select("__row.*")
+    decided = counted.select(
+        "__row", "__source", base_failed().alias("base_failed"), F.monotonically_increasing_id().alias("__place")
     )
+    return judge(decided, "__source").where("kept and __place >= 0").select("__row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
