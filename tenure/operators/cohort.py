@@ -31,6 +31,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenure.operators.ranking import epoch_like
 from tenure.functions.time import as_span, elapsed_days, plus
 from tenure.operators.ranking import gap_days, order_columns
 
@@ -144,20 +145,34 @@ def events_in_window(events: DataFrame, roles: Roles, cut: DataFrame) -> DataFra
     )
 
 
-def label_entities(events: DataFrame, roles: Roles, cut: DataFrame) -> DataFrame:
+def active_spans(events: DataFrame, roles: Roles, window: timedelta | str | int) -> DataFrame:
+    """First and last event time of each entity in each time slice as long as ``window``.
+
+    An outcome window of that length holds an event exactly when some slice has
+    a last event after the window's start and a first event up to its end: two
+    events of one slice are too close to lie on both sides of the window. The
+    map side reduces an entity with any number of events to a row per slice.
+    """
+    micros = int(as_span(window) / timedelta(microseconds=1))
+    slot = F.floor(F.timestamp_diff("MICROSECOND", epoch_like(events, roles.ts), F.col(roles.ts)) / F.lit(micros))
+    return (
+        valid_events(events, roles).groupBy(*roles.keys, slot.alias("__slot"))
+        .agg(F.min(roles.ts).alias("__first"), F.max(roles.ts).alias("__last")).drop("__slot")
+    )
+
+
+def label_entities(events: DataFrame, roles: Roles, cut: DataFrame, window: timedelta | str | int) -> DataFrame:
     """Add ``label``: 1 when the entity has an event inside its outcome window.
 
     Every entity in ``cut`` has events of its own (its cutoff is one of them),
-    so an inner join with the events keeps every entity; one aggregation per
-    entity then carries its columns and checks the window. The skewed side of
-    the join (events of very active entities) stays splittable by adaptive
-    execution, and ``cut`` is derived once.
+    so an inner join with its active spans keeps every entity; one aggregation
+    per entity then carries its columns and checks the window.
     """
-    ev = valid_events(events, roles).select(*roles.keys, F.col(roles.ts).alias("__ts"))
+    spans = active_spans(events, roles, window)
     carried = [c for c in cut.columns if c not in roles.keys]
-    inside = (F.col("__ts") > F.col("cutoff")) & (F.col("__ts") <= F.col("outcome_end"))
+    inside = (F.col("__last") > F.col("cutoff")) & (F.col("__first") <= F.col("outcome_end"))
     return (
-        cut.join(ev, on=roles.keys, how="inner")
+        cut.join(spans, on=roles.keys, how="inner")
         .groupBy(*roles.keys)
         .agg(*[F.any_value(c).alias(c) for c in carried], F.max(inside.cast("int")).alias("label"))
     )
@@ -180,7 +195,7 @@ def build_dataset(
     end = horizon(events, roles) if end_of_data is None else end_of_data
     feats = entity_features(events, roles, n, success_as_of=success_as_of)
     cut = cutoffs(feats, roles, window, end).where(~F.col("censored"))
-    out = label_entities(events, roles, cut)
+    out = label_entities(events, roles, cut, window)
     cols = [*roles.keys, *FEATURE_COLUMNS, "label"]
     if keep_cutoff:
         cols += ["cutoff", "outcome_end"]
@@ -228,11 +243,11 @@ def dataset_for_many_n(
         .drop("__first_ts")
     )
     cut = cutoffs(feats, roles, window, end).where(~F.col("censored"))
-    ev = valid_events(events, roles).select(*roles.keys, F.col(roles.ts).alias("__ts"))
-    inside = (F.col("__ts") > F.col("cutoff")) & (F.col("__ts") <= F.col("outcome_end"))
+    spans = active_spans(events, roles, window)
+    inside = (F.col("__last") > F.col("cutoff")) & (F.col("__first") <= F.col("outcome_end"))
     carried = [c for c in cut.columns if c not in (*roles.keys, "n")]
     out = (
-        cut.join(ev, on=roles.keys, how="inner")
+        cut.join(spans, on=roles.keys, how="inner")
         .groupBy(*roles.keys, "n")
         .agg(*[F.any_value(c).alias(c) for c in carried], F.max(inside.cast("int")).alias("label"))
     )

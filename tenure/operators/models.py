@@ -34,6 +34,11 @@ NUMERIC = ["frac_merged", "avg_days_between_prs", "days_to_reach_Nth_pr"]
 CATEGORY = "author_association"
 
 
+#: Split points considered per feature. MLlib lowers it to the number of training rows, so every
+#: distinct value is a split point on tables up to this size; beyond it, quantiles are.
+MAX_BINS = 4096
+
+
 class BalancedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
     """Class-balanced, L2-regularised logistic regression with inverse strength ``C``."""
 
@@ -85,7 +90,7 @@ class WeightedBoostedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, Defa
             featuresCol=self.getFeaturesCol(), labelCol=self.getLabelCol(),
             maxIter=self.getOrDefault("trees"), maxDepth=self.getOrDefault("depth"),
             stepSize=self.getOrDefault("rate"), lossType="logistic", seed=self.getOrDefault("seed"),
-            maxBins=64, checkpointInterval=10, subsamplingRate=1.0, featureSubsetStrategy="all",
+            maxBins=MAX_BINS, checkpointInterval=10, subsamplingRate=1.0, featureSubsetStrategy="all",
         )
         if self.getOrDefault("scalePos"):
             data, _ = weight_column(df, self.getLabelCol(), "scale_pos", "__w")
@@ -109,7 +114,7 @@ class Spec:
             return RandomForestClassifier(
                 featuresCol=features_col, labelCol=label_col, numTrees=int(p.get("trees", 100)),
                 maxDepth=30, featureSubsetStrategy="sqrt", bootstrap=True, seed=int(p.get("seed", 42)),
-                minInstancesPerNode=1, maxBins=64,
+                minInstancesPerNode=1, maxBins=MAX_BINS,
             )
         if self.kind == "boosted_trees":
             return WeightedBoostedTrees(

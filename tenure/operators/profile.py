@@ -220,12 +220,14 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     A constant column's range is widened to [v - 0.5, v + 0.5].
     """
     vals = df.select(q(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    lo_raw = vals.agg(F.min("v")).scalar()
-    hi_raw = vals.agg(F.max("v")).scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - F.lit(0.5)).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + F.lit(0.5)).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(float(bins))
-    idx = F.least(F.floor((F.col("v") - lo) / width).cast("int") + F.lit(1), F.lit(bins))
+    low, high = vals.agg(F.min("v"), F.max("v")).first()
+    if low is not None and low == high:
+        low, high = low - 0.5, high + 0.5
+    lo, width = F.lit(low).cast("double"), F.lit(None if low is None else (high - low) / bins).cast("double")
+    # a value belongs to the bin whose returned edges enclose it, whatever a division would round to
+    idx = F.lit(1)
+    for i in range(1, bins):
+        idx = idx + (lo + F.lit(i) * width <= F.col("v")).cast("int")
     counts = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     all_bins = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (
@@ -238,3 +240,8 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
         )
         .orderBy("bin")
     )
+
+
+def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order``."""
+    return df.orderBy(q(order).asc_nulls_last()).limit(n)

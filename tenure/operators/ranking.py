@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from tenure.functions.time import MICROS_PER_DAY
 
 
-def _epoch(df: DataFrame, ts: str) -> Column:
+def epoch_like(df: DataFrame, ts: str) -> Column:
+    """The start of 1970 in the type of column ``ts``."""
     if isinstance(df.schema[ts].dataType, T.TimestampNTZType):
         return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_seconds(F.lit(0))
@@ -90,7 +91,7 @@ def rank_events(
     slice_micros = int(slice_span / timedelta(microseconds=1))
     sliced = df.withColumn(
         "__slice",
-        F.floor(F.timestamp_diff("MICROSECOND", _epoch(df, ts), F.col(ts)) / F.lit(slice_micros)),
+        F.floor(F.timestamp_diff("MICROSECOND", epoch_like(df, ts), F.col(ts)) / F.lit(slice_micros)),
     )
     per_slice = sliced.groupBy(*keys, "__slice").agg(
         F.count(F.lit(1)).alias("__n"),

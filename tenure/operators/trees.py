@@ -12,11 +12,9 @@ Scores. For boosted trees with log loss, MLlib's probability is
 would have grown with ``m`` iterations, which lets a tuning job score several
 tree counts from one fit.
 
-Attributions. :func:`tree_shap` is the path-dependent TreeSHAP of Lundberg,
-Erion and Lee (2018): exact Shapley values of the expected tree output where
-unknown features follow both branches weighted by training cover. It runs in
-``mapInPandas`` over the rows to explain; per-row Python is the kernel, the
-rows are spread over tasks.
+Attributions are exact Shapley values of the expected tree output, where unknown
+features follow both branches weighted by training cover. They are computed from
+that definition for whole batches of rows, in ``mapInPandas`` over the table.
 """
 
 from __future__ import annotations
@@ -134,75 +132,61 @@ def base_value(ens: Ensemble) -> float:
     return ens.margin_scale * float(sum(w * expected_value(t) for w, t in zip(ens.weights, ens.trees)))
 
 
-def _unwound_sum(fi, zf, of, pw, depth, k):
-    o, z = of[k], zf[k]
-    nxt = pw[depth]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if o != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * o)
-            total += tmp
-            nxt = pw[i] - tmp * z * (depth - i) / (depth + 1)
-        else:
-            total += (pw[i] / z) / ((depth - i) / (depth + 1))
-    return total
-
-
-def _unwind(fi, zf, of, pw, depth, k):
-    o, z = of[k], zf[k]
-    pw = list(pw)
-    nxt = pw[depth]
-    for i in range(depth - 1, -1, -1):
-        if o != 0:
-            tmp = pw[i]
-            pw[i] = nxt * (depth + 1) / ((i + 1) * o)
-            nxt = tmp - pw[i] * z * (depth - i) / (depth + 1)
-        else:
-            pw[i] = pw[i] * (depth + 1) / (z * (depth - i))
-    def drop(a):
-        return a[:k] + a[k + 1:]
-
-    return drop(list(fi)), drop(list(zf)), drop(list(of)), pw[:depth]
-
-
-def tree_shap(t: Tree, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """Add ``scale`` times the path-dependent Shapley values of one tree at ``x`` to ``phi``."""
-
-    def recurse(node, depth, fi, zf, of, pw, pz, po, pfi):
-        fi, zf, of = fi[:depth] + [pfi], zf[:depth] + [pz], of[:depth] + [po]
-        pw = pw[:depth] + [1.0 if depth == 0 else 0.0]
-        for i in range(depth - 1, -1, -1):
-            pw[i + 1] += po * pw[i] * (i + 1) / (depth + 1)
-            pw[i] = pz * pw[i] * (depth - i) / (depth + 1)
+def _leaf_paths(t: Tree) -> list[tuple[int, list[tuple[int, bool, float]]]]:
+    """Each leaf with its path: per inner node, whether it goes left and the share of cover that does so."""
+    paths, open_ = [], [(0, [])]
+    while open_:
+        node, path = open_.pop()
         if t.left[node] < 0:
-            for i in range(1, depth + 1):
-                w = _unwound_sum(fi, zf, of, pw, depth, i)
-                phi[fi[i]] += scale * w * (of[i] - zf[i]) * t.value[node]
-            return
-        f = int(t.feature[node])
-        if _goes_left(t, node, x[f]):
-            hot, cold = int(t.left[node]), int(t.right[node])
-        else:
-            hot, cold = int(t.right[node]), int(t.left[node])
-        iz = io = 1.0
-        if f in fi[1:]:
-            k = fi.index(f, 1)
-            iz, io = zf[k], of[k]
-            fi, zf, of, pw = _unwind(fi, zf, of, pw, depth, k)
-            depth -= 1
-        cover = t.cover[node]
-        recurse(hot, depth + 1, fi, zf, of, pw, iz * t.cover[hot] / cover, io, f)
-        recurse(cold, depth + 1, fi, zf, of, pw, iz * t.cover[cold] / cover, 0.0, f)
-
-    recurse(0, 0, [], [], [], [], 1.0, 1.0, -1)
-
-
-def attributions(ens: Ensemble, x: np.ndarray) -> np.ndarray:
-    """Shapley values of the ensemble's log-odds at ``x`` (one per feature)."""
-    phi = np.zeros(len(x))
-    for w, t in zip(ens.weights, ens.trees):
-        tree_shap(t, x, phi, ens.margin_scale * w)
-    return phi
+            paths.append((node, path))
+            continue
+        for child, left in ((int(t.left[node]), True), (int(t.right[node]), False)):
+            open_.append((child, [*path, (node, left, t.cover[child] / t.cover[node])]))
+    return paths
+
+
+def tree_attributions(t: Tree, X: np.ndarray) -> np.ndarray:
+    """Shapley values of one tree's output, for all rows of ``X`` at once.
+
+    With only the features of a set known, a row reaches a leaf with probability
+    ``prod(agrees) * prod(share)``: over the known features on the leaf's path,
+    whether the row agrees with it; over the others, the share of cover that
+    does. The Shapley weights of a set of size s among m features are the
+    integral of ``q^s (1 - q)^(m - 1 - s)`` over q from 0 to 1, so the sum over
+    all sets is the integral of a product with one factor per feature,
+    ``q * agrees + (1 - q) * share``. It is a polynomial in q, which
+    Gauss-Legendre points integrate exactly.
+    """
+    goes_left = {
+        node: np.isin(X[:, t.feature[node]], list(t.categories[node])) if t.categories[node] is not None
+        else X[:, t.feature[node]] <= t.threshold[node]
+        for node in np.flatnonzero(t.left >= 0)
+    }
+    out = np.zeros(X.shape)
+    for leaf, path in _leaf_paths(t):
+        agrees: dict[int, np.ndarray] = {}
+        share: dict[int, float] = {}
+        for node, left, part in path:
+            f = int(t.feature[node])
+            agrees[f] = agrees.get(f, True) & (goes_left[node] == left)
+            share[f] = share.get(f, 1.0) * part
+        points, weights = np.polynomial.legendre.leggauss(len(share) // 2 + 1)
+        for q, weight in zip((points + 1) / 2, weights / 2):
+            factors = {f: q * agrees[f] + (1 - q) * share[f] for f in share}
+            for f in share:
+                others = np.ones(len(X))
+                for g in share:
+                    if g != f:
+                        others = others * factors[g]
+                out[:, f] += weight * t.value[leaf] * (agrees[f] - share[f]) * others
+    return out
+
+
+def attributions(ens: Ensemble, X: np.ndarray) -> np.ndarray:
+    """Shapley values of the ensemble's log-odds, in the shape of ``X`` (one row or many)."""
+    rows = np.atleast_2d(X)
+    total = sum(w * tree_attributions(t, rows) for w, t in zip(ens.weights, ens.trees))
+    return (ens.margin_scale * total).reshape(np.shape(X))
 
 
 def explain_rows(df: DataFrame, ens: Ensemble, features_col: str, key: str, names: list[str]) -> DataFrame:
@@ -222,13 +206,13 @@ def explain_rows(df: DataFrame, ens: Ensemble, features_col: str, key: str, name
 
         e = shipped.value
         for pdf in batches:
-            out = []
-            for k, vec in zip(pdf["__key"], pdf["__x"]):
-                x = np.asarray(vec, dtype=float)
-                phi = attributions(e, x)
-                for j, name in enumerate(names_b):
-                    out.append((k, name, float(x[j]), float(phi[j]), base))
-            yield pd.DataFrame(out, columns=[key, "feature", "value", "attribution", "base_value"])
+            if not len(pdf):
+                continue
+            X = np.stack([np.asarray(v, dtype=float) for v in pdf["__x"]])
+            yield pd.DataFrame({
+                key: np.repeat(pdf["__key"].to_numpy(), X.shape[1]), "feature": names_b * len(X),
+                "value": X.ravel(), "attribution": attributions(e, X).ravel(), "base_value": base,
+            })
 
     rows = df.select(F.col(key).alias("__key"), vector_to_array(F.col(features_col)).alias("__x"))
     schema = f"{key} bigint, feature string, value double, attribution double, base_value double"

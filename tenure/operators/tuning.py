@@ -29,6 +29,7 @@ from tenure.operators import features as feat
 from tenure.operators import models as M
 from tenure.operators import trees as T
 from tenure.operators.metrics import cells, with_scores
+from tenure.sources.tables import read_if_written
 
 
 def f1_of(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
@@ -156,10 +157,8 @@ def _job_id(job) -> str:
 
 def _load_scores(spark, work_dir: str) -> dict:
     """Fold scores of fits finished by an earlier, interrupted run of the same search."""
-    try:
-        rows = spark.read.json(f"{work_dir}/scores").collect()
-    except Exception:  # nothing stored yet
-        return {}
+    stored = read_if_written(spark, f"{work_dir}/scores", "json")
+    rows = [] if stored is None else stored.collect()
     out: dict = {}
     for r in rows:
         out.setdefault(r["job"], []).append(((int(r["candidate"]), int(r["fold"])), float(r["f1"])))

@@ -194,7 +194,7 @@ def prs_in_outcome_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_labels(spark: SparkSession, folder: str) -> DataFrame:
     events, cut = _cutoffs(spark, folder)
-    labelled = cohort.label_entities(events, PR_ROLES, cut.where(~F.col("censored")))
+    labelled = cohort.label_entities(events, PR_ROLES, cut.where(~F.col("censored")), WINDOW)
     return labelled.select("user_id", "label")
 
 

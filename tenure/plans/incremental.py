@@ -29,7 +29,7 @@ from tenure.session import output_path
 from tenure.sources import pages as pg
 from tenure.sources.versioned import commit_state, last_commit, read_state
 from tenure.sources.snapshots import latest_snapshots
-from tenure.sources.tables import read_table
+from tenure.sources.tables import read_if_written, read_table
 
 ID_RANGE = 1_000_000
 
@@ -75,9 +75,7 @@ def merge_into_snapshots(spark: SparkSession, table: str, staging: str, source:
 def snapshot_table(spark: SparkSession, folder: str) -> str:
     """Path of the latest-snapshot table, created from ``pull_requests`` when missing."""
     table = output_path(spark, folder, "pr_snapshots")
-    try:
-        spark.read.parquet(table).limit(1).collect()
-    except Exception:  # first use: load the latest snapshots of the raw table
+    if read_if_written(spark, table) is None:  # first use: load the latest snapshots of the raw table
         latest = latest_snapshots(read_table(spark, folder, "pull_requests"))
         loaded = _bucketed(latest).withColumn("origin", F.lit("table")).repartition("bucket")
         loaded.write.mode("overwrite").partitionBy("bucket").parquet(table)
@@ -100,7 +98,7 @@ def _state_parts(events: DataFrame, end_of_data, n: int, window) -> dict[str, Da
 
     feats = cohort.entity_features(events, PR_ROLES, n)
     cut = cohort.cutoffs(feats, PR_ROLES, window, end_of_data)
-    labelled = cohort.label_entities(events, PR_ROLES, cut.where(~F.col("censored")))
+    labelled = cohort.label_entities(events, PR_ROLES, cut.where(~F.col("censored")), window)
     dataset = rename_features(labelled.select("user_id", *cohort.FEATURE_COLUMNS, "label"))
     return {"cutoffs": feats.select("user_id", "cutoff"), "dataset": dataset}
 
@@ -186,11 +184,8 @@ def collect_in_runs(spark: SparkSession, pages: DataFrame, table: str, pages_per
     ok = pg.classify_pages(pages).where("ok")
     runs = 0
     while max_runs is None or runs < max_runs:
-        try:
-            done = spark.read.parquet(table).select("page_id", "run")
-            last_run = done.agg(F.max("run")).first()[0] or 0
-        except Exception:  # nothing written yet
-            done, last_run = None, 0
+        done = read_if_written(spark, table)
+        last_run = 0 if done is None else done.agg(F.max("run")).first()[0] or 0
         pending = ok if done is None else ok.join(done.select("page_id"), "page_id", "left_anti")
         batch = pending.orderBy("requested_at", "page_id").limit(pages_per_run)
         if batch.limit(1).count() == 0:

@@ -26,6 +26,7 @@ from tenure.operators import sampling as S
 from tenure.operators import tuning as TU
 from tenure.plans.contributors import contributor_dataset, load_pr_events
 from tenure.plans.dataset_profile import preprocess
+from tenure.sources.tables import read_if_written
 from tenure.session import ensure_checkpoint_dir, output_path
 
 SEED = 42
@@ -36,6 +37,7 @@ BOOSTED_GRID = [
     for t, d, r, k in product([50, 100, 200], [3, 5, 7], [0.01, 0.1, 0.2], KS)
 ]
 PARALLELISM = 8
+UNTUNED = M.Spec("boosted_trees", "4", {"trees": 100, "depth": 6, "rate": 0.3})
 
 _written: set[str] = set()
 
@@ -261,11 +263,9 @@ def fit_final_weighted_boosted(spark: SparkSession, folder: str, grid: list[dict
 def final_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved final model; trained first when it has not been written yet."""
     path = final_model_path(spark, folder)
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # not trained yet for this input
+    if read_if_written(spark, path + "/metadata", "text") is None:  # not trained yet for this input
         fit_final_weighted_boosted(spark, folder)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,16 +379,56 @@ def baseline_logistic_final(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_open_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of contributors whose outcome window is still open, with the saved final model."""
+def open_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed features of contributors whose outcome window is still open."""
     from tenure.operators import cohort
     from tenure.plans.contributors import PR_ROLES, rename_features
 
-    model = final_model(spark, folder)
     events = load_pr_events(spark, folder)
     feats = cohort.entity_features(events, PR_ROLES, 3)
     cut = cohort.cutoffs(feats, PR_ROLES, "180 days", cohort.horizon(events, PR_ROLES))
-    open_ = preprocess(rename_features(cut.where("censored")).drop("cutoff", "outcome_end", "censored"))
+    return preprocess(rename_features(cut.where("censored")).drop("cutoff", "outcome_end", "censored"))
+
+
+def release_untuned_model(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> DataFrame:
+    """Fit the boosted model without tuning, save it, test and explain it, and score every contributor.
+
+    The saved model, its test metrics and confusion counts, the attributions of
+    the test rows and the feature ranking are written under ``release``.
+    """
+    from tenure.operators import trees as T
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = output_path(spark, folder, "release", name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    path = output_path(spark, folder, "release", "model")
+    _refit(spec, part(spark, folder, "train", "validation")).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    test = part(spark, folder, "test")
+    scored = M.score(model, test)
+    write(MT.binary_metrics(scored), "test_metrics")
+    write(MT.confusion_matrix(scored), "test_confusion")
+    ensemble = T.read_ensemble(spark, f"{path}/stages/{len(model.stages) - 1}_{model.stages[-1].uid}")
+    names = M.feature_names(model)
+    chosen = [names[i] for i in M.selected_indices(model)]
+    attr = write(T.explain_rows(model.transform(test), ensemble, "features", "user_id", chosen), "attributions")
+    write(attribution_importance(spark, folder, attr), "importance")
+    everyone = split(spark, folder).unionByName(
+        open_contributors(spark, folder).withColumns({"split": F.lit("open"), "label": F.lit(0)})
+    )
+    out = M.score(model, everyone, keep=("user_id", "split", "label"))
+    return out.select(
+        "user_id", "split", F.when(F.col("split") != "open", F.col("label")).cast("int").alias("label"),
+        "probability", F.col("prediction").cast("int").alias("prediction"),
+    )
+
+
+def score_open_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of contributors whose outcome window is still open, with the saved final model."""
+    model = final_model(spark, folder)
+    open_ = open_contributors(spark, folder)
     scored = M.score(model, open_.withColumn("label", F.lit(0)), keep=(
         "user_id", "frac_merged", "author_association", "avg_days_between_prs", "days_to_reach_Nth_pr"))
     stamped = scored.withColumn("model_path", F.lit(final_model_path(spark, folder))).withColumn(

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenure.sources.tables import read_if_written
+
 
 def current_version(spark: SparkSession, base: str) -> int | None:
-    try:
-        v = spark.read.parquet(base).agg(F.max("v")).first()[0]
-    except Exception:  # no version published yet
-        return None
+    stored = read_if_written(spark, base)
+    v = None if stored is None else stored.agg(F.max("v")).first()[0]
     return None if v is None else int(v)
 
 
@@ -38,10 +38,8 @@ def read_current(spark: SparkSession, base: str) -> DataFrame:
 
 def last_commit(spark: SparkSession, base: str) -> int | None:
     """Greatest committed version of a multi-table state at ``base``."""
-    try:
-        v = spark.read.parquet(f"{base}/commits").agg(F.max("v")).first()[0]
-    except Exception:  # nothing committed yet
-        return None
+    stored = read_if_written(spark, f"{base}/commits")
+    v = None if stored is None else stored.agg(F.max("v")).first()[0]
     return None if v is None else int(v)
 
 

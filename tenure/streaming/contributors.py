@@ -23,6 +23,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenure.sources.tables import read_if_written
 from tenure.functions.time import plus
 from tenure.operators import cohort
 from tenure.operators.cohort import Roles
@@ -60,11 +61,8 @@ class DatasetUpdater:
         return f"{self.base}/prs"
 
     def _horizon(self, spark, before_batch: int):
-        try:
-            h = spark.read.parquet(f"{self.base}/horizon").where(F.col("batch_id") < before_batch)
-            return h.agg(F.max("horizon")).first()[0]
-        except Exception:  # first batch
-            return None
+        seen = read_if_written(spark, f"{self.base}/horizon")
+        return None if seen is None else seen.where(F.col("batch_id") < before_batch).agg(F.max("horizon")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -78,12 +76,10 @@ class DatasetUpdater:
         touched = batch.select("author_id").where(F.col("author_id").isNotNull())
         closing = None
         if previous is not None and horizon > previous:
-            try:
+            if read_if_written(spark, f"{self.base}/cutoffs/changes") is not None:
                 cut = sink.current(spark, f"{self.base}/cutoffs", ["author_id"])
                 end = plus(F.col("cutoff"), self.window)
                 closing = cut.where((end > F.lit(previous)) & (end <= F.lit(horizon))).select("author_id")
-            except Exception:  # no cutoffs stored yet
-                closing = None
         authors = touched if closing is None else touched.unionByName(closing)
         authors = authors.distinct()
         their_prs = sink.current(spark, self._prs(spark), ["pull_id"], newest=["last_event_at"], only=authors)
@@ -91,7 +87,7 @@ class DatasetUpdater:
         feats = cohort.entity_features(events, PR_ROLES, self.n)
         feats.select("author_id", "cutoff").write.mode("overwrite").parquet(f"{self.base}/cutoffs/changes/batch_id={batch_id}")
         cut = cohort.cutoffs(feats, PR_ROLES, self.window, F.lit(horizon)).where(~F.col("censored"))
-        rows = cohort.label_entities(events, PR_ROLES, cut).select("author_id", *cohort.FEATURE_COLUMNS, "label")
+        rows = cohort.label_entities(events, PR_ROLES, cut, self.window).select("author_id", *cohort.FEATURE_COLUMNS, "label")
         rows.withColumnsRenamed(NAMES).write.mode("overwrite").parquet(f"{self.base}/dataset/changes/batch_id={batch_id}")
         if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
             sink.compact(spark, self._prs(spark), ["pull_id"], newest=["last_event_at"])

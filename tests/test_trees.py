@@ -69,3 +69,10 @@ def test_matches_brute_force_and_adds_up(seed):
     assert phi == pytest.approx(brute_force_shapley(v, m), abs=1e-9)
     total = prefix_log_odds(ens, x[None, :], [3])[0, 0]
     assert base_value(ens) + phi.sum() == pytest.approx(total, abs=1e-9)
+
+
+def test_many_rows_equal_one_by_one():
+    rng = np.random.default_rng(9)
+    ens = Ensemble(trees=[random_tree(rng, 5, 3)], weights=np.array([1.0]), margin_scale=2.0)
+    X = rng.uniform(-1, 1, size=(20, 3))
+    assert attributions(ens, X) == pytest.approx(np.stack([attributions(ens, x) for x in X]))
