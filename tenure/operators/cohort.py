@@ -16,10 +16,11 @@ Terms used throughout:
 Plan shape. Features need only the first N events of each entity, so they are
 taken with ``row_number() <= N``; Spark plans this as a partial
 ``WindowGroupLimit`` on each map task before the shuffle, so a very active
-entity sends at most N rows per task. The label is an equi-join of events with
-one cutoff row per entity, restricted to the outcome window, followed by a
-distinct; adaptive execution splits a skewed join partition and the distinct
-aggregates partially before its shuffle. The horizon is a scalar subquery.
+entity sends at most N rows per task. The label joins one cutoff row per entity
+with the entity's first and last event of each time slice, which the map side
+reduces before the shuffle. Listing the events of the outcome windows joins on
+entity and time slice. So no task receives the whole history of one entity. The
+horizon is a scalar subquery.
 """
 
 from __future__ import annotations
@@ -135,14 +136,25 @@ def cutoffs(
     return features.withColumn("outcome_end", end).withColumn("censored", end > end_of_data)
 
 
-def events_in_window(events: DataFrame, roles: Roles, cut: DataFrame) -> DataFrame:
-    """Events with ``cutoff < ts <= outcome_end`` of the entities in ``cut``."""
-    ev = valid_events(events, roles)
-    c = cut.select(*roles.keys, "cutoff", "outcome_end")
-    joined = ev.join(c, on=roles.keys, how="inner")
-    return joined.where(
-        (F.col(roles.ts) > F.col("cutoff")) & (F.col(roles.ts) <= F.col("outcome_end"))
-    )
+def _slot(events: DataFrame, roles: Roles, ts: str, span: timedelta) -> Column:
+    """Number of the time slice of length ``span`` that holds ``ts``."""
+    micros = int(span / timedelta(microseconds=1))
+    return F.floor(F.timestamp_diff("MICROSECOND", epoch_like(events, roles.ts), F.col(ts)) / F.lit(micros))
+
+
+def events_in_window(
+    events: DataFrame, roles: Roles, cut: DataFrame, slice_span: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Events with ``cutoff < ts <= outcome_end`` of the entities in ``cut``.
+
+    Each outcome window is listed once per time slice it touches and joined on
+    entity and slice, which spreads a very active entity over many tasks.
+    """
+    touched = F.sequence(*[_slot(events, roles, c, slice_span) for c in ("cutoff", "outcome_end")])
+    windows = cut.select(*roles.keys, "cutoff", "outcome_end", F.explode(touched).alias("__slot"))
+    sliced = valid_events(events, roles).withColumn("__slot", _slot(events, roles, roles.ts, slice_span))
+    inside = (F.col(roles.ts) > F.col("cutoff")) & (F.col(roles.ts) <= F.col("outcome_end"))
+    return sliced.join(windows, on=[*roles.keys, "__slot"], how="inner").where(inside).drop("__slot")
 
 
 def active_spans(events: DataFrame, roles: Roles, window: timedelta | str | int) -> DataFrame:
@@ -153,8 +165,7 @@ def active_spans(events: DataFrame, roles: Roles, window: timedelta | str | int)
     events of one slice are too close to lie on both sides of the window. The
     map side reduces an entity with any number of events to a row per slice.
     """
-    micros = int(as_span(window) / timedelta(microseconds=1))
-    slot = F.floor(F.timestamp_diff("MICROSECOND", epoch_like(events, roles.ts), F.col(roles.ts)) / F.lit(micros))
+    slot = _slot(events, roles, roles.ts, as_span(window))
     return (
         valid_events(events, roles).groupBy(*roles.keys, slot.alias("__slot"))
         .agg(F.min(roles.ts).alias("__first"), F.max(roles.ts).alias("__last")).drop("__slot")

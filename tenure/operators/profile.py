@@ -36,36 +36,34 @@ def round_half_even(x: Column, places: int = 2) -> Column:
 
 
 def column_summary(
-    df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01, time_columns: Sequence[str] = ()
+    df: DataFrame, extremes: bool = True, approx_distinct: bool = False, rsd: float = 0.01,
+    time_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Per column: ``rows``, ``non_null``, ``min_value`` / ``max_value`` (as text) and,
-    for ``time_columns``, how many values parse as UTC times.
+    """Per column: ``rows`` and ``non_null``, and on request more.
 
-    The table is unpivoted to ``(column_name, value)`` pairs and aggregated by
-    column name; each task keeps one buffer per column, so the shuffle carries
-    only partial results whatever the table size.
+    ``extremes`` adds ``min_value`` and ``max_value`` (as text),
+    ``approx_distinct`` an estimate of the distinct values, and
+    ``time_columns`` how many values of these parse as UTC times (``parsed``,
+    0 for other columns). One ungrouped aggregation computes everything, so
+    each task sends a single row.
     """
     from tenure.functions.time import parse_utc
 
-    pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(~missing(df, name), as_text(df, name)).alias("value"),
-        )
-        for name in df.columns
-    ]
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    is_time = F.col("column_name").isin(list(time_columns)) if time_columns else F.lit(False)
-    aggs = [
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count("value").cast("bigint").alias("non_null"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.count_if(is_time & parse_utc(F.col("value")).isNotNull()).cast("bigint").alias("parsed"),
-    ]
-    if approx_distinct:
-        aggs.append(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
-    return long.groupBy("column_name").agg(*aggs)
+    aggs, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, name in enumerate(df.columns):
+        value = F.when(~missing(df, name), as_text(df, name))
+        stats = {"non_null": F.count_if(~missing(df, name))}
+        if extremes:
+            stats |= {"min_value": F.min(value), "max_value": F.max(value)}
+        if approx_distinct:
+            stats["approx_distinct"] = F.approx_count_distinct(value, rsd)
+        if time_columns:
+            stats["parsed"] = F.count_if(parse_utc(value).isNotNull()) if name in time_columns else F.max(F.lit(0))
+        aggs += [agg.alias(f"{stat}_{i}") for stat, agg in stats.items()]
+        rows.append(F.struct(
+            F.lit(name).alias("column_name"), "rows", *[F.col(f"{stat}_{i}").alias(stat) for stat in stats]
+        ))
+    return df.agg(*aggs).select(_long(rows))
 
 
 def _columns_frame(df: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def _columns_frame(df: DataFrame) -> DataFrame:
 
 def overview(df: DataFrame) -> DataFrame:
     """Per column: position, name, type, table row count and non-null count."""
-    summary = column_summary(df).select("column_name", "rows", "non_null")
+    summary = column_summary(df, extremes=False).select("column_name", "rows", "non_null")
     return _columns_frame(df).join(summary, "column_name").select(
         "position", "column_name", "data_type", "rows", "non_null"
     ).orderBy("position")
@@ -117,7 +115,7 @@ def audit(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     are shuffled.
     """
     if approx:
-        summary = column_summary(df, approx_distinct=True, rsd=rsd).select(
+        summary = column_summary(df, extremes=False, approx_distinct=True, rsd=rsd).select(
             "column_name", "non_null", F.col("approx_distinct").alias("distinct_values")
         )
     else:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.functions.time import parse_utc
+from tenure.operators.ranking import rank_in_slices
 from tenure.plans.contributors import WINDOW, pr_events
 from tenure.session import output_path
 from tenure.sources import pages as pg
@@ -179,17 +180,22 @@ COLLECTION_SCHEMA = "page_id bigint, run int, requested_at timestamp, records bi
 def collect_in_runs(spark: SparkSession, pages: DataFrame, table: str, pages_per_run: int, max_runs: int | None = None) -> int:
     """Write pending readable pages in ``requested_at`` order, ``pages_per_run`` per run.
 
-    Returns the number of runs made. Pages already in ``table`` are skipped.
+    Returns the number of runs made. Pages already in ``table`` are skipped. A
+    run's pages are chosen by their place among the pending ones, counted per
+    minute of request time, so their payloads are neither sorted nor gathered.
     """
+    minute = F.coalesce(F.floor(F.unix_seconds("requested_at") / F.lit(60)), F.lit(-1))
+    order = [F.col("requested_at"), F.col("page_id")]
     ok = pg.classify_pages(pages).where("ok")
     runs = 0
     while max_runs is None or runs < max_runs:
         done = read_if_written(spark, table)
         last_run = 0 if done is None else done.agg(F.max("run")).first()[0] or 0
         pending = ok if done is None else ok.join(done.select("page_id"), "page_id", "left_anti")
-        batch = pending.orderBy("requested_at", "page_id").limit(pages_per_run)
-        if batch.limit(1).count() == 0:
+        if pending.isEmpty():
             break
+        places = rank_in_slices(pending.select("page_id", "requested_at"), [], minute, order, "place")
+        batch = pending.join(places.where(F.col("place") <= pages_per_run), "page_id", "left_semi")
         run = last_run + 1
         rows = batch.select(
             "page_id",
