@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = 5
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 1_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,7 +28,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of each part come to about ``size`` bytes (one row at least)."""
+    """Cut a batch so that the texts of each part come to about ``size`` bytes (one row at least).
+
+    After the last part, memory that Arrow keeps for later goes back to the
+    system, since idle workers live on beside those of the next job.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(ends):
@@ -36,6 +40,7 @@ def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterato
         stop = max(int(np.searchsorted(ends, before + size, "right")), start + 1)
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 #: Bytes that may begin white space: ASCII controls and space, and the first bytes of wider spaces.
 _MAY_BE_SPACE = np.zeros(256, bool)
