@@ -64,3 +64,8 @@ def preprocess_contributor_dataset(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(path).select(
         "user_id", "frac_merged", "author_association", "avg_days_between_prs", "days_to_reach_Nth_pr", "label"
     )
+
+
+def preview_processed_dataset(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The ``n`` contributors of the modelling input with the smallest ids, for a quick look."""
+    return preprocess_contributor_dataset(spark, folder).orderBy("user_id").limit(n)
