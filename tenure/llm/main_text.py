@@ -3,13 +3,14 @@
 Each page is read into blocks of text, each with the path of containers around
 it: tag and class names, without numbers. Menus, headers and footers of the
 site, sidebars, notices, adverts, forms, scripts and reader comments are left
-out by tag and class name. A page votes, with the characters of its best
-container, for that container's path; Spark sums the votes per host, and every
-page of the host is read again with the path that won. A page without that
-container uses its own best one.
-
-Defined cases: null and empty pages, and pages without an article, have an empty
-text. Unclosed comments, scripts and tags reach to the end of the page. Pages
+out by tag and class name, but a class name does not leave out a container
+beside which the page has hardly any text. A page votes, with the characters of
+its best container, for that container's path; Spark sums the votes per host,
+and every page of the host is read again with the path that won. A page where
+that path holds clearly less than its own best container uses its own.
+
+Defined cases: null and empty pages, and pages with nothing but menus and the
+like by tag, have an empty text. A page without containers is all text. Unclosed comments, scripts and tags reach to the end of the page. Pages
 with a null url form one host. Repeated rows give repeated results. Other
 columns are ignored.
 """
@@ -55,13 +56,17 @@ OUTSIDE_NAMES = frozenset(
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Share of a text that counts as nearly all of it.
+NEARLY_ALL = 0.9
+
 Block = tuple[tuple[str, ...], str]
 
 
 def page_blocks(page: str) -> list[Block]:
     """Container path and text of each block of the page that may belong to its article."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    # tag, path name, whether the tag is outside, and the places of the containers around with an outside name
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
     place = 0
 
@@ -69,7 +74,7 @@ def page_blocks(page: str) -> list[Block]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line and not (stack and stack[-1][2]):
-            found.append((tuple(path for _, path, _ in stack), line))
+            found.append(((tuple(entry[1] for entry in stack), line), stack[-1][3] if stack else ()))
 
     for markup in _MARKUP.finditer(page):
         text.append(page[place : markup.start()])
@@ -82,7 +87,7 @@ def page_blocks(page: str) -> list[Block]:
             continue
         close()
         if tag not in CONTAINERS and not (tag in ("ul", "ol", "p", "table") and _CLASS.search(markup["more"])):
-            if not markup["end"] or all(tag != open_ for open_, _, _ in stack):
+            if not markup["end"] or all(tag != entry[0] for entry in stack):
                 continue
         if markup["end"]:
             for i in range(len(stack) - 1, -1, -1):
@@ -91,31 +96,55 @@ def page_blocks(page: str) -> list[Block]:
                     break
             continue
         names = _NAME.findall(" ".join(x.strip("\"'") for x in _CLASS.findall(markup["more"])).lower())
-        outside = (
-            tag in OUTSIDE_TAGS or not OUTSIDE_NAMES.isdisjoint(names)
-            or tag == "header" and all(open_ not in ("article", "main") for open_, _, _ in stack)
+        outside = tag in OUTSIDE_TAGS or (
+            tag == "header" and all(entry[0] not in ("article", "main") for entry in stack)
         )
-        if tag == "body":
-            outside = False
-        stack.append((tag, ".".join([tag, *dict.fromkeys(names)]), outside or bool(stack and stack[-1][2])))
+        named = stack[-1][3] if stack else ()
+        if tag != "body" and not OUTSIDE_NAMES.isdisjoint(names):
+            named += (place,)
+        stack.append((tag, ".".join([tag, *dict.fromkeys(names)]), outside or bool(stack and stack[-1][2]), named))
     text.append(page[place:])
     close()
-    return found
+    return _without_named(found)
+
+
+def _without_named(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """The blocks outside containers with an outside name, unless such a container holds nearly all text."""
+    while True:
+        free = sum(len(line) for (_, line), named in found if not named)
+        size: Counter[int] = Counter()
+        for (_, line), named in found:
+            if named:
+                size[named[0]] += len(line)
+        largest = max(size, key=size.__getitem__, default=None)
+        if largest is None or size[largest] < NEARLY_ALL * (size[largest] + free):
+            return [block for block, named in found if not named]
+        found = [(block, named[1:] if named[:1] == (largest,) else named) for block, named in found]
 
 
 def best_container(found: list[Block]) -> tuple[str, int]:
-    """The innermost container with most of the page's text, and its number of characters.
+    """The innermost container with nearly all of the page's article, and its number of characters.
 
-    A container counts when it is more than the page's body: an article or main
-    element first, else the deepest one that holds at least half of the text.
+    The article is the text in article and main elements, which are not divided
+    further, or all text of a page without them. The empty path is the page.
     """
     size: Counter[tuple[str, ...]] = Counter()
-    for path, line in found:
-        for depth in range(1, len(path) + 1):
+    held: Counter[tuple[str, ...]] = Counter()
+    article = [[name.split(".")[0] in ("article", "main") for name in path] for path, _ in found]
+    any_article = any(map(any, article))
+    for (path, line), named in zip(found, article):
+        last = len(path) - named[::-1].index(True) if any(named) else len(path)
+        for depth in range(len(path) + 1):
             size[path[:depth]] += len(line)
-    named = [p for p in size if p[-1].split(".")[0] in ("article", "main")]
-    total = sum(len(line) for _, line in found)
-    likely = [p for p in named or size if 2 * size[p] >= (total if not named else max(size[n] for n in named))]
+            if depth <= last and (any(named) or not any_article):
+                held[path[:depth]] += len(line)
+    if any_article:
+        held = Counter({
+            p: n for p, n in held.items()
+            if not p or p[-1].split(".")[0] in ("article", "main")
+            or all(name.split(".")[0] not in ("article", "main") for name in p)
+        })
+    likely = [p for p in held if held[p] >= NEARLY_ALL * held[()]]
     if not likely:
         return "", 0
     best = max(likely, key=lambda p: (len(p), size[p], p))
@@ -125,7 +154,15 @@ def best_container(found: list[Block]) -> tuple[str, int]:
 def container_text(found: list[Block], container: str) -> str:
     """Blocks inside the container, joined by an empty line."""
     want = tuple(container.split("/")) if container else ()
-    return "\n\n".join(line for path, line in found if want and path[: len(want)] == want)
+    return "\n\n".join(line for path, line in found if path[: len(want)] == want)
+
+
+def page_text(page: str, container: str | None) -> str:
+    """Text of the host's container, or of the page's own where that holds clearly more."""
+    found = page_blocks(page)
+    own = container_text(found, best_container(found)[0])
+    text = "" if container is None else container_text(found, container)
+    return text if len(text) >= NEARLY_ALL * len(own) else own
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,10 +182,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in parts(batch, "html"):
-            texts = []
-            for page, container in zip(part.column("html").to_pylist(), part.column("container").to_pylist()):
-                found = page_blocks(page or "")
-                texts.append(container_text(found, container or "") or container_text(found, best_container(found)[0]))
+            pages = zip(part.column("html").to_pylist(), part.column("container").to_pylist())
+            texts = [page_text(page or "", container) for page, container in pages]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"]
             )

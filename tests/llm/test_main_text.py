@@ -26,3 +26,17 @@ def test_unclosed_markup():
     assert page_blocks("a<!-- b") == [((), "a")]
     assert page_blocks("<p>a</p><script>b") == [((), "a")]
     assert page_blocks('<p>a</p><p class="b') == [((), "a")]
+
+
+def test_whole_text_without_an_article_element(spark):
+    lead, story = "lead " * 40, "story " * 50
+    both = f"<body><div class=content><div class=lead>{lead}</div><div class=story>{story}</div></div>"
+    wrapped = f"<body><div class='content-sidebar-wrap'><article>{story}</article><div class=sidebar>x</div></div>"
+    short = f"<body><div class=story>a</div><div class=other>{lead}</div>"
+    story_only = f"<body><div class=story>{story * 9}</div>"
+    pages = [("a", both), ("b", wrapped), ("c", f"<p>{lead}<p>{story}"), ("d", story_only), ("d", short)]
+    rows = [(i, f"http://{host}.example/", page) for i, (host, page) in enumerate(pages)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    lead, story, longer = lead.strip(), story.strip(), (story * 9).strip()
+    assert got == {0: f"{lead}\n\n{story}", 1: story, 2: f"{lead}\n\n{story}", 3: longer, 4: lead}
