@@ -37,8 +37,10 @@ TOP = 2000
 MIN_COUNT = 10
 #: A phrase goes if a longer one that holds it is at least this frequent, in percent of its own frequency.
 HELD_PERCENT = 50
-#: Pairs grown in one pass, over all languages.
+#: Most pairs grown in one pass, over all languages.
 FRONTIER = 200_000
+#: Pairs grown in the first pass for each phrase to be listed, and how many times more in each further one.
+FIRST, GROWTH = 4, 4
 
 _BREAKS = "[.,;:!?\n-\r]"
 _PHRASE = "concat_ws(' ', w1, w2, w3)"
@@ -139,10 +141,10 @@ def collocations(
     by_score = [F.desc("score"), F.desc("a"), F.expr(_PHRASE)]
 
     open_langs = [r["lang"] for r in pairs.select("lang").distinct().collect()]
-    grown, longer, done = [], [], 0
+    grown, longer, done, step = [], [], 0, FIRST * top
     while open_langs:
         ranked = pairs.where(F.col("lang").isin(open_langs))
-        stop = done + max(frontier // len(open_langs), 1)
+        stop = done + max(min(step, frontier // len(open_langs)), 1)
         batch = stored(_best(ranked, by_bound, stop + 1).where(F.col("rank") > done), "frontier")
         grown.append(batch.where(F.col("rank") <= stop))
         longer.append(stored(_grown(pieces, grown[-1], pairs, words, min_count), "phrases"))
@@ -152,6 +154,7 @@ def collocations(
             "least is null or (bound, a) >= (least, least_a)"
         )
         open_langs, done = [r["lang"] for r in ahead.select("lang").collect()], stop
+        step *= GROWTH
     if not grown:
         known = pairs.drop("bound")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
