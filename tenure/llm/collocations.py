@@ -74,7 +74,8 @@ def _counted(pieces: DataFrame, min_count: int) -> DataFrame:
     words = pairs.groupBy("lang", "w1").agg(F.sum("a").alias("a"))
     return stored(
         words.select("lang", "w1", F.lit(None).cast("string").alias("w2"), "a").union(
-            pairs.where((F.col("a") >= min_count) & F.col("w2").isNotNull())
+            # a condition on the count too, so that both parts read the same shuffle
+            pairs.where(F.when(F.col("w2").isNotNull(), F.col("a")) >= min_count)
         ),
         "word-counts",
     )

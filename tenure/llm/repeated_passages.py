@@ -9,18 +9,18 @@ shards by their content: each belongs to its anchor, the substring of
 :data:`ANCHOR` bytes with the smallest hash, and equal strings have equal
 anchors. Neighbouring strings mostly share an anchor and travel as one passage.
 
-1. Each document names its anchors; those of two documents or more are shared.
-   All other strings are unique and stay where they are.
-2. The distinct passages of shared anchors, each with the first document that
-   has it, are dealt to shards by anchor. A shard sorts all suffixes of its
+1. Each document names its anchors and the hash of each passage. Anchors of two
+   documents or more are shared; all other strings are unique and stay where they
+   are. The first document that has a passage sends it on.
+2. The passages of shared anchors are dealt to shards by anchor. A shard sorts all suffixes of its
    passages by induced sorting (:mod:`tenure.llm.suffixes`). Equal strings are
    neighbours there, with a common prefix of at least their length, and belong
    to the first document among them.
 3. A document keeps its strings without a shared anchor and those that the
    shards gave to it, and loses the others.
 
-An anchor that many documents of one task share is reported twice, not once per
-document; a passage that many documents have is sorted once. The number of
+A passage that many documents of one task have is reported twice, not once per
+document, and it is sorted once. The number of
 shards follows the amount of shared text. All distinct passages around one
 anchor meet in one task.
 
@@ -53,7 +53,7 @@ SPAN = LENGTH - ANCHOR + 1
 PIECE = 1 << 20
 #: Bytes of text for each group of anchors, and of passages for each shard.
 GROUP_BYTES = 32_000_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 400_000
 #: Between passages; no byte of UTF-8.
 _BREAK = 255
 
@@ -141,10 +141,10 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _name_anchors(groups: int) -> Callable:
-    """Anchors of a batch by group, with their documents.
+    """Anchors and passages of a batch by group, with their documents.
 
-    Two documents are enough to show that an anchor is shared. Further ones in
-    the same batch go to groups of their own, below zero, as already known.
+    The first two documents of a passage are enough to show that it is shared.
+    Further ones in the same batch go to groups of their own, below zero.
     """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,20 +152,25 @@ def _name_anchors(groups: int) -> Callable:
             ids = np.asarray(batch.column("id"))
             for found in passages(batch.column("text")):
                 id = ids[found.row]
-                order = np.lexsort((id, found.anchor))
-                anchor, id = found.anchor[order], id[order]
-                new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (id[1:] != id[:-1])])
-                anchor, id = anchor[new], id[new]
+                order = np.lexsort((id, found.content, found.anchor))
+                anchor, content, id = found.anchor[order], found.content[order], id[order]
+                other = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])])
+                new = other.copy()
+                new[1:] |= id[1:] != id[:-1]
+                anchor, content, id, other = anchor[new], content[new], id[new], other[new]
                 place = np.arange(len(anchor))
-                first = np.maximum.accumulate(np.where(np.concatenate([[True], anchor[1:] != anchor[:-1]]), place, 0))
+                first = np.maximum.accumulate(np.where(other, place, 0))
                 group = (anchor % np.uint64(groups)).astype(np.int64)
                 group = np.where(place - first < 2, group, -1 - group)
                 order = np.lexsort((id, group))
                 group = group[order]
                 ends = np.flatnonzero(np.append(group[1:] != group[:-1], True)) + 1
+                open_ = np.concatenate([[0], np.cumsum(np.diff(ends, prepend=0) * (group[ends - 1] >= 0))])[1:]
+                hashes = content[order][group >= 0]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[ends - 1]), _packed(_marks(anchor[order]), ends), _packed(id[order], ends)],
-                    ["group", "marks", "ids"],
+                    [pa.array(group[ends - 1]), _packed(_marks(anchor[order]), ends), _packed(hashes, open_),
+                     _packed(id[order], ends)],
+                    ["group", "marks", "contents", "ids"],
                 )
             pa.default_memory_pool().release_unused()
 
@@ -173,17 +178,23 @@ def _name_anchors(groups: int) -> Callable:
 
 
 def _share_anchors(key: tuple, table: pa.Table) -> pa.Table:
-    """The anchors of a group that two documents have, once for each of them."""
+    """The anchors of a group that two documents have, for each of them, and whether it is the first with a passage."""
     marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32)
     ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
+    sends = np.zeros(len(marks), bool)
     if key[0].as_py() >= 0:
+        contents = np.frombuffer(b"".join(table.column("contents").to_pylist()), np.uint64)
         order = np.argsort(marks)
-        marks, ids = marks[order], ids[order]
+        marks, ids, contents = marks[order], ids[order], contents[order]
         first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
         shared = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
         kept = np.repeat(shared, np.diff(np.append(first, len(marks))))
-        marks, ids = marks[kept], ids[kept]
-    return pa.table({"id": ids, "mark": marks.view(np.int32)})
+        marks, ids, contents = marks[kept], ids[kept], contents[kept]
+        order = np.lexsort((ids, contents, marks))
+        marks, ids, contents = marks[order], ids[order], contents[order]
+        sends = np.ones(len(marks), bool)
+        sends[1:] = (marks[1:] != marks[:-1]) | (contents[1:] != contents[:-1])
+    return pa.table({"id": ids, "mark": marks.view(np.int32), "sends": sends})
 
 
 def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -196,16 +207,16 @@ def _shared(found: Passages, known: np.ndarray) -> np.ndarray:
     return np.isin((found.row.astype(np.uint64) << np.uint64(32)) | _marks(found.anchor), known)
 
 
-def _known(batch: pa.RecordBatch) -> np.ndarray:
-    marks, rows = _listed(batch.column("marks"))
+def _known(batch: pa.RecordBatch, name: str = "marks") -> np.ndarray:
+    marks, rows = _listed(batch.column(name))
     return (rows.astype(np.uint64) << np.uint64(32)) | np.asarray(marks).view(np.uint32)
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of shared anchors."""
+    """The passages that documents send on."""
     for batch in batches:
         for part in blocks(batch, "text"):
-            ids, known = np.asarray(part.column("id")), _known(part)
+            ids, known = np.asarray(part.column("id")), _known(part, "sent")
             raw, _ = _bytes_of(part.column("text"))
             for found in passages(part.column("text")):
                 found = Passages(*[x[_shared(found, known)] for x in found])
@@ -294,22 +305,23 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = (
-        texts.select("id", "text").mapInArrow(_name_anchors(max(parts, size // GROUP_BYTES)), "group long, marks binary, ids binary")
-        .groupBy("group").applyInArrow(_share_anchors, "id long, mark int")
-        .groupBy("id").agg(F.collect_list("mark").alias("marks"))
+        texts.select("id", "text").mapInArrow(_name_anchors(max(parts, size // GROUP_BYTES)), "group long, marks binary, contents binary, ids binary")
+        .groupBy("group").applyInArrow(_share_anchors, "id long, mark int, sends boolean")
+        .groupBy("id").agg(
+            F.collect_list("mark").alias("marks"), F.collect_list(F.when(F.col("sends"), F.col("mark"))).alias("sent")
+        )
     )
     marks = stored(marks, "shared-anchors")
-    shared = marks.agg(F.sum(F.size("marks"))).first()[0] or 0
-    shards = max(parts, shared * (LENGTH + SPAN // 2) // SHARD_BYTES)
+    sent = marks.agg(F.sum(F.size("sent"))).first()[0] or 0
+    shards = max(parts, sent * (LENGTH + SPAN // 2) // SHARD_BYTES)
     owned = (
-        texts.select("id", "text").join(marks, "id")
+        texts.select("id", "text").join(marks.where(F.size("sent") > 0).select("id", "sent"), "id")
         .mapInArrow(_cut_passages, "anchor long, content long, passage binary, id long")
-        .groupBy("anchor", "content", "passage").agg(F.min("id").alias("id"))
         .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(_sort_shard, "id long, content long, kept long")
         .groupBy("id").agg(F.collect_list(F.struct("content", "kept")).alias("owned"))
     )
     owned = stored(owned, "owned-strings")
-    cut = texts.join(marks, "id", "left").join(owned, "id", "left").select("row", "text", "marks", "owned")
+    cut = texts.join(marks.drop("sent"), "id", "left").join(owned, "id", "left").select("row", "text", "marks", "owned")
     row = docs.schema[id].dataType.simpleString()
     return cut.mapInArrow(_cut_out, f"row {row}, kept binary, spans array<struct<start: long, stop: long>>").select(
         F.col("row").alias(id),

@@ -4,7 +4,7 @@ The byte-level tokenizer never joins a space that stands before a visible
 character to what precedes it, nor a letter to a punctuation mark. So a text may
 be cut at these places, and the ids of the pieces, one after the other, are the
 ids of the text. Pieces repeat far more often than texts; a worker keeps the ids
-of those it has met.
+of those it has met, up to a fixed size, and then drops those not used lately.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Pieces a worker remembers before it starts anew.
-REMEMBERED = 200_000
+#: Bytes of pieces that a worker remembers, with about as many for each piece as Python needs to keep it.
+REMEMBERED_BYTES = 64_000_000
+PIECE_BYTES = 160
 
 #: Bytes that may begin white space: ASCII controls and space, and the first bytes of wider spaces.
 _MAY_BE_SPACE = np.zeros(256, bool)
@@ -72,12 +73,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
+        self.last_used = np.empty(0, np.int64)
+        self.size = self.batch = 0
+
+    def _drop_old(self) -> None:
+        """Forget the half of the pieces that was used least lately, but none of this batch."""
+        kept = (self.last_used > np.median(self.last_used)) | (self.last_used == self.batch)
+        pieces = [p for p, k in zip(self.known, kept.tolist()) if k]
+        self.ids = self.ids[np.repeat(kept, np.diff(self.starts))]
+        self.starts = np.concatenate([[0], np.cumsum(np.diff(self.starts)[kept])])
+        self.last_used = self.last_used[kept]
+        self.known = dict(zip(pieces, range(len(pieces))))
+        self.size = sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
+
+    def _codes(self, pieces: list[bytes]) -> np.ndarray:
+        """Numbers of the pieces among the known ones, -1 for new ones."""
+        codes = np.array([self.known.get(p, -1) for p in pieces], np.int64)
+        self.last_used[codes[codes >= 0]] = self.batch
+        return codes
 
     def _learn(self, pieces: list[bytes]) -> None:
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
@@ -85,15 +101,19 @@ class Encoder:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in new])])
+        self.last_used = np.concatenate([self.last_used, np.full(len(pieces), self.batch)])
+        self.size += sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and where each text starts (with the end)."""
         pieces, at = _pieces(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > REMEMBERED:
-            self._forget()
-        codes = np.array([self.known.get(p, -1) for p in distinct], np.int64)
+        self.batch += 1
+        codes = self._codes(distinct)
+        if self.known and self.size > REMEMBERED_BYTES:
+            self._drop_old()
+            codes = self._codes(distinct)
         if len(new := np.flatnonzero(codes < 0)):
             codes[new] = np.arange(len(self.known), len(self.known) + len(new))
             self._learn([distinct[i] for i in new])
