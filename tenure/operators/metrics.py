@@ -7,7 +7,7 @@ denominator is zero is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,3 +84,28 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
         row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),
         row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), n),
     )))
+
+
+def by_threshold(scored: DataFrame, steps: int = 100, label: str = "label", probability: str = "probability") -> DataFrame:
+    """Confusion counts and scores when class 1 is predicted above i / ``steps``, for i from 0 to ``steps``.
+
+    Rows are counted once, by how many thresholds they exceed; running totals
+    over these few counts give every line.
+    """
+    p, near = F.col(probability), F.ceil(F.col(probability) * steps)
+    # the product may be rounded across a threshold
+    exceeded = near + F.when(near / F.lit(float(steps)) < p, 1).when((near - 1) / F.lit(float(steps)) >= p, -1).otherwise(0)
+    counts = scored.groupBy(F.greatest(exceeded, F.lit(0)).alias("i")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    )
+    lines = scored.sparkSession.range(steps + 2).toDF("i").join(counts, "i", "left").na.fill(0)
+    above = Window.orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, -1)  # steps + 2 rows
+    everything = Window.partitionBy()
+    tp, fp = (F.coalesce(F.sum(c).over(above), F.lit(0)) for c in ("positives", "negatives"))
+    out = lines.select("i", tp.alias("tp"), fp.alias("fp"), (F.sum("negatives").over(everything) - fp).alias("tn"),
+                       (F.sum("positives").over(everything) - tp).alias("fn")).where(F.col("i") <= steps)
+    out = with_scores(out.withColumn("rows", F.expr("tp + fp + tn + fn")))
+    return out.select(
+        (F.col("i") / F.lit(float(steps))).alias("threshold"), "tp", "fp", "tn", "fn", "precision", "recall", "f1",
+        _ratio(F.col("tn"), F.col("tn") + F.col("fp")).alias("recall_0"),
+    )

@@ -6,10 +6,11 @@ that shared pieces are fitted once:
 
 * per fold, the encoder and the feature scores are fitted once; each feature
   count k only slices the scored vector;
-* for boosted trees, one fit with the largest tree count serves every smaller
-  count, because the first m trees of a boosted ensemble are the m-tree model.
+* boosted trees of all candidates and folds grow together, and the largest tree
+  count serves every smaller one, because the first m trees of a boosted ensemble
+  are the m-tree model.
 
-Each fit is an ordinary distributed MLlib job. Independent fits are submitted
+Other fits are ordinary distributed MLlib jobs. Independent fits are submitted
 from a thread pool (``parallelism``) so that small fits overlap on the cluster.
 """
 
@@ -25,11 +26,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.operators import boosting
 from tenure.operators import features as feat
 from tenure.operators import models as M
-from tenure.operators import trees as T
 from tenure.operators.metrics import cells, with_scores
-from tenure.sources.tables import read_if_written
 
 
 def f1_of(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
@@ -106,153 +106,82 @@ def cross_validate(spec: M.Spec, df: DataFrame, fold_col: str = "fold", label: s
     return df.sparkSession.createDataFrame(out, "fold int, rows bigint, f1 double, std_f1 double")
 
 
-def _tree_prefix_f1(spark, model, slicer, valid: DataFrame, counts: list[int], path: str, label: str = "label") -> list[float]:
-    """F1 on ``valid`` of the first m trees for each m in ``counts``, from one fitted model."""
-    from tenure.session import ship_package
-
-    model.write().overwrite().save(path)
-    ens = T.read_ensemble(spark, path)
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast(ens)
-    names = [f"m{m}" for m in counts]
-
-    def run(batches):
-        import pandas as pd
-
-        e = shipped.value
-        for pdf in batches:
-            X = np.stack([np.asarray(v, dtype=float) for v in pdf["__x"]]) if len(pdf) else np.zeros((0, 1))
-            lo = T.prefix_log_odds(e, X, counts) if len(pdf) else np.zeros((0, len(counts)))
-            out = pd.DataFrame({"label": pdf["label"].values})
-            for j, n in enumerate(names):
-                out[n] = (lo[:, j] > 0).astype("int32")
-            yield out
-
-    rows = slicer.transform(valid).select(F.col(label).alias("label"), vector_to_array("features").alias("__x"))
-    schema = "label int, " + ", ".join(f"{n} int" for n in names)
-    preds = rows.mapInPandas(run, schema)
-    c = preds.agg(*[
-        agg for n in names for agg in (
-            F.count_if((F.col("label") == 1) & (F.col(n) == 1)).alias(f"tp_{n}"),
-            F.count_if((F.col("label") == 0) & (F.col(n) == 1)).alias(f"fp_{n}"),
-            F.count_if((F.col("label") == 1) & (F.col(n) == 0)).alias(f"fn_{n}"),
-        )
-    ]).first()
-    out = []
-    for n in names:
-        tp, fp, fn = c[f"tp_{n}"], c[f"fp_{n}"], c[f"fn_{n}"]
-        p = tp / (tp + fp) if tp + fp else 0.0
-        r = tp / (tp + fn) if tp + fn else 0.0
-        out.append(2 * p * r / (p + r) if p + r else 0.0)
-    return out
-
-
-def _job_id(job) -> str:
-    if job[0] == "trees":
-        _, k, depth, rate, idx, counts, p = job
-        return f"trees-k{k}-d{depth}-r{rate}-n{'_'.join(map(str, counts))}-f{p.fold}"
-    _, i, p = job
-    return f"single-{i}-f{p.fold}"
-
-
-def _load_scores(spark, work_dir: str) -> dict:
-    """Fold scores of fits finished by an earlier, interrupted run of the same search."""
-    stored = read_if_written(spark, f"{work_dir}/scores", "json")
-    rows = [] if stored is None else stored.collect()
-    out: dict = {}
-    for r in rows:
-        out.setdefault(r["job"], []).append(((int(r["candidate"]), int(r["fold"])), float(r["f1"])))
-    return out
-
-
-def _store_scores(spark, work_dir: str, jid: str, result) -> None:
-    rows = [(jid, int(i), int(f), float(v)) for (i, f), v in result]
-    spark.createDataFrame(rows, "job string, candidate int, fold int, f1 double").coalesce(1).write.mode(
-        "overwrite").json(f"{work_dir}/scores/job={jid}")
+def _ranked(grid: list[dict], scores: list[list[float]]) -> list[dict]:
+    """The candidates with mean and population std of their fold scores; one is best, the earlier on ties."""
+    out = [{**c, "mean_f1": float(np.mean(f1s)), "std_f1": float(np.std(f1s))} for c, f1s in zip(grid, scores)]
+    best = max(range(len(out)), key=lambda i: (round(out[i]["mean_f1"], 12), -i))
+    return [{**row, "is_best": i == best} for i, row in enumerate(out)]
 
 
 def grid_search(
-    kind: str,
-    grid: list[dict],
-    df: DataFrame,
-    fold_col: str = "fold",
-    label: str = "label",
-    parallelism: int = 8,
-    work_dir: str | None = None,
-    fixed: dict | None = None,
+    kind: str, grid: list[dict], df: DataFrame, fold_col: str = "fold", label: str = "label", parallelism: int = 8
 ) -> list[dict]:
-    """Mean and population std of class-1 F1 over folds for every candidate, in grid order.
-
-    Each candidate is a dict with ``k`` and the classifier's parameters
-    (``c`` for logistic; ``trees``, ``depth``, ``rate`` for boosted trees).
-    Returns the candidates with ``mean_f1``, ``std_f1`` and ``is_best`` (the
-    highest mean, ties to the earlier candidate).
+    """Class-1 F1 over folds for every candidate, in grid order.
 
-    With ``work_dir``, each finished fit's fold scores are stored there, and a
-    search that was stopped resumes with the fits it has not finished. The
-    stored scores belong to one search: use a fresh ``work_dir`` when the data
-    or the grid changes.
+    Each candidate is a dict with ``k`` and the classifier's parameters. Returns
+    the candidates with ``mean_f1``, ``std_f1`` and ``is_best`` (the highest
+    mean, ties to the earlier candidate).
     """
-    spark = df.sparkSession
-    fixed = fixed or {}
     prepared = prepare_folds(df, fold_col, label, parallelism)
-    scores: dict[tuple[int, int], float] = {}
-    jobs = []
-    if kind == "boosted_trees":
-        groups: dict[tuple, list[int]] = {}
-        for i, cand in enumerate(grid):
-            groups.setdefault((cand["k"], cand["depth"], cand["rate"]), []).append(i)
-        for (k, depth, rate), idx in groups.items():
-            counts = sorted({grid[i]["trees"] for i in idx})
-            for p in prepared:
-                jobs.append(("trees", k, depth, rate, idx, counts, p))
-    else:
-        for i, cand in enumerate(grid):
-            for p in prepared:
-                jobs.append(("single", i, p))
-    if kind == "boosted_trees" and not work_dir:
-        raise ValueError("boosted-tree tuning needs a work_dir for the fitted trees")
 
     def run(job):
-        if job[0] == "trees":
-            _, k, depth, rate, idx, counts, p = job
-            sl = p.slicer(k)
-            spec = M.Spec("boosted_trees", k, {"trees": max(counts), "depth": depth, "rate": rate, **fixed})
-            model = fit_on(p.train, sl, spec, label)
-            path = f"{work_dir}/models/{_job_id(job)}"
-            f1s = _tree_prefix_f1(spark, model, sl, p.valid, counts, path, label)
-            by_count = dict(zip(counts, f1s))
-            return [((i, p.fold), by_count[grid[i]["trees"]]) for i in idx]
-        _, i, p = job
-        cand = grid[i]
+        cand, p = job
         sl = p.slicer(cand["k"])
-        spec = M.Spec(kind, cand["k"], {**{k: v for k, v in cand.items() if k != "k"}, **fixed})
-        m = fit_on(p.train, sl, spec, label)
-        return [((i, p.fold), f1_of(scored(m, sl, p.valid)))]
-
-    done = _load_scores(spark, work_dir) if work_dir else {}
-
-    def run_or_reuse(job):
-        jid = _job_id(job)
-        if jid in done:
-            return done[jid]
-        result = run(job)
-        if work_dir:
-            _store_scores(spark, work_dir, jid, result)
-        return result
+        spec = M.Spec(kind, cand["k"], {k: v for k, v in cand.items() if k != "k"})
+        return f1_of(scored(fit_on(p.train, sl, spec, label), sl, p.valid))
 
     with ThreadPoolExecutor(max(1, parallelism)) as ex:
-        for result in ex.map(run_or_reuse, jobs):
-            for key, value in result:
-                scores[key] = value
-    out = []
-    for i, cand in enumerate(grid):
-        f1s = np.array([scores[(i, p.fold)] for p in prepared])
-        out.append({**cand, "mean_f1": float(f1s.mean()), "std_f1": float(f1s.std())})
-    best = max(range(len(out)), key=lambda i: (round(out[i]["mean_f1"], 12), -i))
-    for i, row in enumerate(out):
-        row["is_best"] = i == best
+        f1s = list(ex.map(run, [(cand, p) for cand in grid for p in prepared]))
     for p in prepared:
         p.train.unpersist()
         p.valid.unpersist()
-    return out
+    n = len(prepared)
+    return _ranked(grid, [f1s[i * n : (i + 1) * n] for i in range(len(grid))])
+
+
+def boosted_search(
+    grid: list[dict], df: DataFrame, scale_pos: bool = False, fold_col: str = "fold", label: str = "label"
+) -> tuple[list[dict], PipelineModel]:
+    """As :func:`grid_search` for boosted trees, and the best candidate fitted on all rows.
+
+    Candidates have ``trees``, ``depth``, ``rate`` and ``k``. The models of all
+    candidates and folds grow together (:mod:`tenure.operators.boosting`), and
+    beside them each setting once on all rows, so the best one is ready at the end.
+    Feature scores and the weight of positives (negatives / positives, with
+    ``scale_pos``) are computed for each fold from its training rows.
+    """
+    from pyspark.ml import Pipeline
+
+    encoder = Pipeline(stages=M.encoder_stages(k=None, label=label)).fit(df)
+    rows = encoder.transform(df).select("all_features", label, fold_col).persist()
+    classes = {(r[0], r[1]): r[2] for r in rows.groupBy(fold_col, label).count().collect()}
+    folds = sorted({f for f, _ in classes})
+
+    def prepared(held_out: int | None) -> tuple:
+        seen = rows if held_out is None else rows.where(F.col(fold_col) != held_out)
+        found = feat.mutual_information(seen, "all_features", label).collect()  # one row per feature
+        n = [sum(c for (f, y), c in classes.items() if f != held_out and y == side) for side in (0, 1)]
+        return [(int(r["feature_index"]), float(r["mi"])) for r in found], n[0] / n[1] if scale_pos and n[1] else 1.0
+
+    with ThreadPoolExecutor(len(folds) + 1) as ex:
+        by_fold = dict(zip([*folds, None], ex.map(prepared, [*folds, None])))
+    shapes = list(dict.fromkeys((c["k"], c["depth"], c["rate"]) for c in grid))
+    place, settings = {}, []
+    for shape in shapes:
+        for held_out, (scores, weight) in by_fold.items():
+            place[shape, held_out] = len(settings)
+            settings.append(boosting.Setting(shape[1], shape[2], tuple(feat.top_k(scores, shape[0])), held_out, weight))
+    bins = boosting.find_bins(rows, "all_features")
+    found = boosting.boost(rows, settings, sorted({c["trees"] for c in grid}), bins, "all_features", label, fold_col)
+    rows.unpersist()
+
+    def f1(cand: dict, fold: int) -> float:
+        tp, fp, fn = found.counts[cand["trees"]][:, place[(cand["k"], cand["depth"], cand["rate"]), fold]]
+        return float(2 * tp / (2 * tp + fp + fn)) if tp else 0.0
+
+    results = _ranked(grid, [[f1(cand, fold) for fold in folds] for cand in grid])
+    best = next(r for r in results if r["is_best"])
+    at = place[(best["k"], best["depth"], best["rate"]), None]
+    chosen = list(settings[at].features)
+    trees = boosting.BoostedTreesModel.of(found.trees[at][: best["trees"]], best["rate"], chosen, bins)
+    return results, assemble_model(encoder, VectorSlicer(inputCol="all_features", outputCol="features", indices=chosen), trees)

@@ -17,7 +17,7 @@ from tenure.functions.time import is_unreadable, parse_utc
 from tenure.operators import cohort
 from tenure.operators.cohort import Roles
 from tenure.operators.ranking import gap_days, rank_events
-from tenure.session import output_path
+from tenure.session import content_path, output_path
 from tenure.sources.snapshots import latest_snapshots
 from tenure.sources.tables import read_table
 
@@ -83,13 +83,13 @@ _staged: set[str] = set()
 
 
 def load_pr_events(spark: SparkSession, folder: str) -> DataFrame:
-    """PR events of ``folder``, staged once per process as a compact table and read back.
+    """PR events of ``folder``, staged once per process and content as a compact table and read back.
 
     Every dataset job reads the events several times (horizon, first events,
     outcome window). Staging the deduplicated, parsed events once replaces a
     shuffle of the raw records per read with scans of a small columnar table.
     """
-    path = output_path(spark, folder, "pr_events_latest")
+    path = content_path(spark, folder, "pr_events_latest")
     if path not in _staged:
         pr_events(read_table(spark, folder, "pull_requests")).write.mode("overwrite").parquet(path)
         _staged.add(path)

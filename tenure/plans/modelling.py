@@ -26,8 +26,8 @@ from tenure.operators import sampling as S
 from tenure.operators import tuning as TU
 from tenure.plans.contributors import contributor_dataset, load_pr_events
 from tenure.plans.dataset_profile import preprocess
+from tenure.session import content_path
 from tenure.sources.tables import read_if_written
-from tenure.session import ensure_checkpoint_dir, output_path
 
 SEED = 42
 KS = ["2", "3", "4", "all"]
@@ -54,12 +54,12 @@ def _write_once(df: DataFrame, path: str) -> DataFrame:
 def processed(spark: SparkSession, folder: str) -> DataFrame:
     """The processed contributor dataset, stored once and read back."""
     ds = preprocess(contributor_dataset(load_pr_events(spark, folder)))
-    return _write_once(ds, output_path(spark, folder, "model_input"))
+    return _write_once(ds, content_path(spark, folder, "model_input"))
 
 
 def split(spark: SparkSession, folder: str) -> DataFrame:
     """Processed dataset with its 80/10/10 ``split`` column (seed 42), stored for reuse."""
-    return _write_once(S.stratified_split(processed(spark, folder), seed=SEED), output_path(spark, folder, "model_split"))
+    return _write_once(S.stratified_split(processed(spark, folder), seed=SEED), content_path(spark, folder, "model_split"))
 
 
 def part(spark: SparkSession, folder: str, *names: str) -> DataFrame:
@@ -203,7 +203,7 @@ def tune_logistic(spark: SparkSession, folder: str, grid: list[dict] = LOGISTIC_
     results = TU.grid_search("logistic", grid, _train_folds(spark, folder, "train"), parallelism=PARALLELISM)
     best = next(r for r in results if r["is_best"])
     model = _refit(M.Spec("logistic", best["k"], {"c": best["c"]}), part(spark, folder, "train"))
-    model.write().overwrite().save(output_path(spark, folder, "models", "tuned_logistic"))
+    model.write().overwrite().save(content_path(spark, folder, "models", "tuned_logistic"))
     return spark.createDataFrame(
         [(float(r["c"]), r["k"], r["mean_f1"], r["std_f1"], r["is_best"]) for r in results],
         "c double, k string, mean_f1 double, std_f1 double, is_best boolean",
@@ -217,41 +217,41 @@ def _boosted_results_frame(spark, results) -> DataFrame:
     )
 
 
-def _grid_tag(grid: list[dict]) -> str:
-    import hashlib
-
-    return hashlib.sha1(json.dumps(grid, sort_keys=True).encode()).hexdigest()[:10]
+def tuned_boosted_path(spark: SparkSession, folder: str) -> str:
+    return content_path(spark, folder, "models", "tuned_boosted_trees")
 
 
 def tune_boosted_trees(spark: SparkSession, folder: str, grid: list[dict] = BOOSTED_GRID) -> DataFrame:
-    """Unweighted boosted-tree grid by five-fold F1; the best is refitted and scored on test."""
-    ensure_checkpoint_dir(spark)
-    work = output_path(spark, folder, "tuning", "boosted_trees", _grid_tag(grid))
-    results = TU.grid_search("boosted_trees", grid, _train_folds(spark, folder, "train"),
-                             parallelism=PARALLELISM, work_dir=work)
-    best = next(r for r in results if r["is_best"])
-    spec = M.Spec("boosted_trees", best["k"], {k: best[k] for k in ("trees", "depth", "rate")})
-    model = _refit(spec, part(spark, folder, "train"))
-    model.write().overwrite().save(output_path(spark, folder, "models", "tuned_boosted_trees"))
+    """Unweighted boosted-tree grid by five-fold F1; the best is fitted on the train split, saved and scored on test."""
+    results, model = TU.boosted_search(grid, _train_folds(spark, folder, "train"))
+    model.write().overwrite().save(tuned_boosted_path(spark, folder))
     MT.binary_metrics(M.score(model, part(spark, folder, "test"))).write.mode("overwrite").parquet(
-        output_path(spark, folder, "tuned_boosted_trees_test_metrics")
+        content_path(spark, folder, "tuned_boosted_trees_test_metrics")
     )
     return _boosted_results_frame(spark, results)
 
 
+def threshold_sweep(spark: SparkSession, folder: str, model: PipelineModel | None = None) -> DataFrame:
+    """Precision, recall and F1 on the validation split for each decision threshold from 0 to 1 in hundredths.
+
+    The model is the tuned, unweighted one, which has not seen these rows.
+    """
+    if model is None:
+        path = tuned_boosted_path(spark, folder)
+        if read_if_written(spark, path + "/metadata", "text") is None:
+            tune_boosted_trees(spark, folder)
+        model = PipelineModel.load(path)
+    return MT.by_threshold(M.score(model, part(spark, folder, "validation")))
+
+
 def final_model_path(spark: SparkSession, folder: str) -> str:
-    return output_path(spark, folder, "models", "final_weighted_boosted")
+    return content_path(spark, folder, "models", "final_weighted_boosted")
 
 
 def fit_final_weighted_boosted(spark: SparkSession, folder: str, grid: list[dict] = BOOSTED_GRID) -> DataFrame:
     """Tune with positive-class scaling on train plus validation, refit, save, score test once."""
-    work = output_path(spark, folder, "tuning", "final_weighted_boosted", _grid_tag(grid))
-    rows = part(spark, folder, "train", "validation")
-    results = TU.grid_search("boosted_trees", grid, S.stratified_folds(rows, k=5, seed=SEED),
-                             parallelism=PARALLELISM, work_dir=work, fixed={"scale_pos": True})
+    results, model = TU.boosted_search(grid, _train_folds(spark, folder, "train", "validation"), scale_pos=True)
     best = next(r for r in results if r["is_best"])
-    spec = M.Spec("boosted_trees", best["k"], {**{k: best[k] for k in ("trees", "depth", "rate")}, "scale_pos": True})
-    model = _refit(spec, rows)
     path = final_model_path(spark, folder)
     model.write().overwrite().save(path)
     record = {"trees": best["trees"], "depth": best["depth"], "rate": best["rate"], "k": best["k"],
@@ -292,7 +292,7 @@ def majority_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
 def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the final model before saving and after loading in a new session."""
     model = final_model(spark, folder)
-    path = output_path(spark, folder, "models", "final_weighted_boosted_copy")
+    path = content_path(spark, folder, "models", "final_weighted_boosted_copy")
     model.write().overwrite().save(path)
     fresh = spark.newSession()
     loaded = PipelineModel.load(path)
@@ -300,10 +300,10 @@ def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     before = M.score(model, test).select(
         "user_id", F.col("probability").alias("probability_before"), F.col("prediction").alias("prediction_before")
     )
-    after = M.score(loaded, fresh.read.parquet(output_path(spark, folder, "model_split")).where("split = 'test'")).select(
+    after = M.score(loaded, fresh.read.parquet(content_path(spark, folder, "model_split")).where("split = 'test'")).select(
         "user_id", F.col("probability").alias("probability_after"), F.col("prediction").alias("prediction_after")
     )
-    after_path = output_path(spark, folder, "models", "final_weighted_boosted_reloaded_scores")
+    after_path = content_path(spark, folder, "models", "final_weighted_boosted_reloaded_scores")
     after.write.mode("overwrite").parquet(after_path)
     return before.join(spark.read.parquet(after_path), "user_id").select(
         "user_id", "probability_before", "probability_after", "prediction_before", "prediction_after"
@@ -316,7 +316,7 @@ SWEEP_NUMERIC = ["n_obs_prs", *M.NUMERIC]
 
 def sweep_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
     """For each N: dataset size, class counts and the baseline model's validation F1 (stored)."""
-    path = output_path(spark, folder, "cohort_size_sweep")
+    path = content_path(spark, folder, "cohort_size_sweep")
     if path not in _written:
         _sweep(spark, folder).write.mode("overwrite").parquet(path)
         _written.add(path)
@@ -331,7 +331,7 @@ def _sweep(spark: SparkSession, folder: str) -> DataFrame:
 
     events = load_pr_events(spark, folder)
     many = cohort.dataset_for_many_n(events, PR_ROLES, CANDIDATE_NS).withColumnsRenamed(PR_FEATURE_NAMES)
-    many = _write_once(many, output_path(spark, folder, "datasets_by_n"))
+    many = _write_once(many, content_path(spark, folder, "datasets_by_n"))
     spec = M.Spec("logistic", None, {"c": 1.0})
 
     def one(n):
@@ -399,11 +399,11 @@ def release_untuned_model(spark: SparkSession, folder: str, spec: M.Spec = UNTUN
     from tenure.operators import trees as T
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        path = output_path(spark, folder, "release", name)
+        path = content_path(spark, folder, "release", name)
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    path = output_path(spark, folder, "release", "model")
+    path = content_path(spark, folder, "release", "model")
     _refit(spec, part(spark, folder, "train", "validation")).write().overwrite().save(path)
     model = PipelineModel.load(path)
     test = part(spark, folder, "test")
@@ -433,7 +433,7 @@ def score_open_contributors(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "frac_merged", "author_association", "avg_days_between_prs", "days_to_reach_Nth_pr"))
     stamped = scored.withColumn("model_path", F.lit(final_model_path(spark, folder))).withColumn(
         "scored_at", F.current_timestamp())
-    path = output_path(spark, folder, "open_contributor_scores")
+    path = content_path(spark, folder, "open_contributor_scores")
     stamped.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).drop("model_path", "scored_at")
 
@@ -445,9 +445,8 @@ def tree_attributions(spark: SparkSession, folder: str) -> DataFrame:
     model = final_model(spark, folder)
     names = M.feature_names(model)
     chosen = M.selected_indices(model)
-    ens = T.read_ensemble(spark, final_model_path(spark, folder) + f"/stages/{len(model.stages) - 1}_" + model.stages[-1].uid)
     test = model.transform(part(spark, folder, "test"))
-    return T.explain_rows(test, ens, "features", "user_id", [names[i] for i in chosen])
+    return T.explain_rows(test, model.stages[-1].ensemble(), "features", "user_id", [names[i] for i in chosen])
 
 
 def attribution_importance(spark: SparkSession, folder: str, attr: DataFrame | None = None) -> DataFrame:
@@ -501,14 +500,14 @@ def attribution_dependence(spark: SparkSession, folder: str, feature: str = "avg
 
 def explain_final_model(spark: SparkSession, folder: str) -> DataFrame:
     """Attributions of the final model written with the chart tables; returns the feature ranking."""
-    attr_path = output_path(spark, folder, "explain", "tree_attributions")
+    attr_path = content_path(spark, folder, "explain", "tree_attributions")
     tree_attributions(spark, folder).write.mode("overwrite").parquet(attr_path)
     attr = spark.read.parquet(attr_path)
     imp = attribution_importance(spark, folder, attr)
-    imp.write.mode("overwrite").parquet(output_path(spark, folder, "explain", "attribution_importance"))
-    attribution_summary(spark, folder, attr).write.mode("overwrite").parquet(output_path(spark, folder, "explain", "attribution_summary"))
-    attribution_waterfall(spark, folder, attr=attr).write.mode("overwrite").parquet(output_path(spark, folder, "explain", "attribution_waterfall"))
+    imp.write.mode("overwrite").parquet(content_path(spark, folder, "explain", "attribution_importance"))
+    attribution_summary(spark, folder, attr).write.mode("overwrite").parquet(content_path(spark, folder, "explain", "attribution_summary"))
+    attribution_waterfall(spark, folder, attr=attr).write.mode("overwrite").parquet(content_path(spark, folder, "explain", "attribution_waterfall"))
     if attr.where(F.col("feature") == "avg_days_between_prs").limit(1).count():
         attribution_dependence(spark, folder, attr=attr).write.mode("overwrite").parquet(
-            output_path(spark, folder, "explain", "attribution_dependence"))
-    return spark.read.parquet(output_path(spark, folder, "explain", "attribution_importance"))
+            content_path(spark, folder, "explain", "attribution_dependence"))
+    return spark.read.parquet(content_path(spark, folder, "explain", "attribution_importance"))

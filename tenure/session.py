@@ -72,6 +72,26 @@ def output_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), tag, *parts])
 
 
+def _input_digest(spark: SparkSession, folder: str) -> str:
+    """Digest of names, sizes and times of the tables in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in fs.listStatus(path):
+        if (name := table.getPath().getName()).endswith(".parquet"):
+            content = fs.getContentSummary(table.getPath())
+            found.append((name, table.getModificationTime(), content.getLength(), content.getFileCount()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:8]
+
+
+def content_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Location of a result that holds only for the present content of ``source_dir``.
+
+    When a table there is replaced, the location changes and the result is made anew.
+    """
+    return output_path(spark, source_dir, "content-" + _input_digest(spark, source_dir), *parts)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():

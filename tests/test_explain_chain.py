@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tenure.operators import metrics as MT
 from tenure.plans import modelling as MD
 
 SMALL_GRID = [{"trees": t, "depth": 2, "rate": 0.3, "k": k} for t in (3, 6) for k in ("2", "all")]
@@ -56,6 +57,24 @@ def test_reload_and_open_contributors(spark, trained):
     assert all(0.0 <= r["probability"] <= 1.0 for r in open_rows)
 
 
+def test_thresholds_equal_direct_counts(spark, trained):
+    folder, _ = trained
+    scored = MD.M.score(MD.final_model(spark, folder), MD.part(spark, folder, "train", "validation"))
+    rows = [(r["label"], r["probability"]) for r in scored.collect()]
+    rows += [(1, i / 100) for i in range(101)] + [(0, i / 100) for i in range(101)]
+    lines = MT.by_threshold(spark.createDataFrame(rows, "label int, probability double")).collect()
+    assert len(lines) == 101
+    for r in lines:
+        said = [y for y, p in rows if p > r["threshold"]]
+        tp, fp = sum(said), len(said) - sum(said)
+        positives = sum(y for y, _ in rows)
+        assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (tp, fp, positives - tp, len(rows) - positives - fp)
+        assert r["f1"] == pytest.approx(2 * tp / (positives + len(said)) if tp else 0)
+    sweep = MD.threshold_sweep(spark, folder, MD.final_model(spark, folder)).collect()
+    at_one = next(r for r in sweep if r["threshold"] == 1)
+    assert at_one["tp"] == at_one["fp"] == 0 and len(sweep) == 101
+
+
 def test_logistic_grid_has_one_best(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     grid = [{"c": c, "k": k} for c in (0.1, 1.0) for k in ("2", "all")]
