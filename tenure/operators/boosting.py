@@ -45,6 +45,8 @@ from tenure.operators.trees import Ensemble, Tree, prefix_log_odds
 from tenure.session import ensure_checkpoint_dir, ship_package
 
 BINS = 64
+#: Rows of a block.
+BLOCK_ROWS = 10_000
 #: Trees between two writes of the scores to the checkpoint folder.
 CHECKPOINT_TREES = 40
 #: Open nodes whose sums travel as one record.
@@ -241,6 +243,7 @@ def boost(
         return np.frombuffer(row["x"], np.int32).reshape(-1, width), label, np.frombuffer(row["fold"], np.int32)
 
     packed = df.select(vector_to_array(features).alias("x"), F.col(label).cast("int").alias("label"), F.col(fold).cast("int").alias("fold"))
+    packed = packed.repartition(-(-df.count() // BLOCK_ROWS) or 1)
     blocks = packed.mapInArrow(_pack(bins), "x binary, label binary, fold binary").rdd.map(unpack).persist()
     if blocks.count() == 1:
         groups = [list(range(i, len(settings), 4 * spark.sparkContext.defaultParallelism))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
+from tenure.operators import boosting
 from tenure.operators.boosting import BoostedTreesModel, Setting, boost, find_bins
 
 SETTINGS = [
@@ -54,11 +55,12 @@ def grown_plainly(x, label, seen, setting, trees):
     return score
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_equals_growing_one_model_at_a_time(spark, tmp_path, parts):
+@pytest.mark.parametrize("block_rows", [10_000, 35])
+def test_equals_growing_one_model_at_a_time(spark, tmp_path, monkeypatch, block_rows):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)
     x, label, fold = made_rows()
     rows = [(i, r.tolist(), int(y), int(f)) for i, (r, y, f) in enumerate(zip(x, label, fold))]
-    df = spark.createDataFrame(rows, "id long, x array<double>, label int, fold int").repartition(parts)
+    df = spark.createDataFrame(rows, "id long, x array<double>, label int, fold int").repartition(4)
     df = df.select("id", array_to_vector("x").alias("features"), "label", "fold")
     bins = find_bins(df, "features")
     found = boost(df, SETTINGS, [2, 5], bins)
