@@ -23,6 +23,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.operators.quantiles import quantiles
+
 DECILES = [j / 10 for j in range(1, 10)]
 
 
@@ -85,8 +87,8 @@ def mutual_information(
     The vector is unpivoted to ``(index, value, label)``. Distinct counts and
     deciles are aggregated per feature, each value is binned against its
     feature's deciles, and the joint counts of (bin, label) give the score.
-    Exact deciles interpolate between order statistics and keep one counter
-    per distinct value of a feature; with ``approx`` they come from mergeable
+    Exact deciles interpolate between order statistics, found range by range
+    (:mod:`tenure.operators.quantiles`); with ``approx`` they come from mergeable
     quantile sketches (rank error ``1/accuracy``), whose size does not grow
     with the data.
     """
@@ -99,9 +101,7 @@ def mutual_information(
     if approx:
         cuts = long.groupBy("feature_index").agg(F.percentile_approx("value", DECILES, accuracy).alias("deciles"))
     else:
-        cuts = per_value.groupBy("feature_index").agg(
-            F.percentile("value", F.array(*[F.lit(q) for q in DECILES]), F.col("n")).alias("deciles")
-        )
+        cuts = quantiles(per_value, "feature_index", "value", "n", DECILES).withColumnRenamed("quantiles", "deciles")
     shape = counts.join(cuts, "feature_index")
     # one row per feature: small by construction
     binned = per_value.join(F.broadcast(shape), "feature_index").withColumn(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenure.functions.columns import as_text, missing, q
+from tenure.operators.quantiles import quantiles
 
 
 def _long(rows: list[Column]) -> Column:
@@ -158,27 +159,35 @@ def describe_all(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column; nulls ignored.
 
-    Exact quartiles interpolate linearly between order statistics (Spark's
-    ``percentile``, which keeps one counter per distinct value and merges them
-    across tasks). With ``approx``, ``percentile_approx`` gives actual values
+    Exact quartiles interpolate linearly between order statistics, which are
+    found range by range (:mod:`tenure.operators.quantiles`). With ``approx``, ``percentile_approx`` gives actual values
     within a rank error of ``1/accuracy``.
     """
-    aggs = []
+    aggs, quartiles = [], []
     for i, name in enumerate(columns):
         c = q(name).cast("double")
         if approx:
             qs = F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
         else:
-            qs = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            qs = F.element_at("quartiles", name)
         aggs += [
             F.count(c).alias(f"n__{i}"),
             F.avg(c).alias(f"mean__{i}"),
             F.stddev_samp(c).alias(f"std__{i}"),
             F.min(c).alias(f"min__{i}"),
-            qs.alias(f"q__{i}"),
             F.max(c).alias(f"max__{i}"),
         ]
-    stats = df.agg(*aggs)
+        quartiles.append(qs.alias(f"q__{i}"))
+    if approx:
+        stats = df.agg(*aggs, *quartiles)
+    else:
+        values = df.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("name"), q(name).cast("double").alias("x")) for name in columns
+        ]))).groupBy("name", "x").agg(F.count(F.lit(1)).alias("n"))
+        found = quantiles(values, "name", "x", "n", [0.25, 0.5, 0.75]).agg(
+            F.map_from_entries(F.collect_list(F.struct("name", "quantiles"))).alias("quartiles")
+        )  # one entry per column
+        stats = df.agg(*aggs).join(found).select("*", *quartiles)
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
