@@ -13,8 +13,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.functions.time import is_unreadable, parse_utc
+from tenure.functions.time import elapsed_days, is_unreadable, parse_utc, plus
 from tenure.operators import cohort
+from tenure.operators.as_of import totals_before
 from tenure.operators.cohort import Roles
 from tenure.operators.ranking import gap_days, rank_events
 from tenure.session import content_path, output_path
@@ -374,3 +375,39 @@ def contributor_funnel(spark: SparkSession, folder: str, max_n: int = 10) -> Dat
         )
         .orderBy("k")
     )
+
+
+def repository_context_features(spark: SparkSession, folder: str, window: timedelta = WINDOW) -> DataFrame:
+    """The repository of each contributor's third PR, as it stood then: age, language, recent PRs and merges.
+
+    A PR counts for cutoffs after its creation, up to ``window`` later; as a
+    merged one it counts from its merge on. So each PR is a few changes of two
+    running totals, read at the cutoffs.
+    """
+    events = load_pr_events(spark, folder)
+    labels = contributor_dataset(events, keep_cutoff=True).select("user_id", "cutoff", "label")
+    first = cohort.first_events(cohort.valid_events(events, PR_ROLES), PR_ROLES, N)
+    joined = first.groupBy("user_id").agg(
+        F.max(F.when(F.col("rank") == N, F.col("repo_id"))).alias("repo_id"),
+        F.size(F.collect_set("repo_id")).cast("bigint").alias("repos_in_first_prs"),
+    )
+    prs = events.where(F.col("ts").isNotNull()).withColumns(
+        {"until": plus("ts", window), "merged_from": F.when(F.col("merged_ts").isNotNull(), F.greatest("ts", "merged_ts"))}
+    )
+
+    def change(at: str, opened: int, merged: int):
+        return F.struct(F.col(at).alias("cutoff"), F.lit(opened).alias("prs_before"), F.lit(merged).alias("merged"))
+
+    in_time = F.col("merged_from") < F.col("until")
+    changes = prs.select("repo_id", F.inline(F.array_compact(F.array(
+        change("ts", 1, 0), change("until", -1, 0),
+        F.when(in_time, change("merged_from", 0, 1)), F.when(in_time, change("until", 0, -1)),
+    ))))
+    counted = totals_before(labels.join(joined, "user_id"), changes, "repo_id", "cutoff", ["prs_before", "merged"])
+    repositories = read_table(spark, folder, "repositories").select("repo_id", "language", "created_at")
+    age = elapsed_days("created_at", "cutoff")
+    return counted.join(repositories, "repo_id", "left").select(
+        "user_id", "repo_id", "repos_in_first_prs", "language",
+        F.when(F.col("created_at") <= F.col("cutoff"), age).alias("repo_age_days"),
+        "prs_before", F.try_divide("merged", "prs_before").alias("merged_before"), "label",
+    )
