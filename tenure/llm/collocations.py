@@ -68,17 +68,11 @@ def _ratio(numerators: list[str], denominators: list[str]) -> Column:
     return F.expr(f"cast((1000000 * {above}) div ({below}) as long)")
 
 
-def _counted(pieces: DataFrame, min_count: int) -> DataFrame:
-    """Frequencies of all words (``w2`` null) and of pairs of the least frequency, from one shuffle."""
-    pairs = _windows(pieces, 2).groupBy("lang", "w1", "w2").agg(F.count(F.lit(1)).alias("a"))
-    words = pairs.groupBy("lang", "w1").agg(F.sum("a").alias("a"))
-    return stored(
-        words.select("lang", "w1", F.lit(None).cast("string").alias("w2"), "a").union(
-            # a condition on the count too, so that both parts read the same shuffle
-            pairs.where(F.when(F.col("w2").isNotNull(), F.col("a")) >= min_count)
-        ),
-        "word-counts",
-    )
+def _counted(pieces: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """Frequencies of all words, and of the pairs that have the least frequency, from one pass over the texts."""
+    pairs = stored(_windows(pieces, 2).groupBy("lang", "w1", "w2").agg(F.count(F.lit(1)).alias("a")), "pair-counts")
+    words = stored(pairs.groupBy("lang", "w1").agg(F.sum("a").alias("a")), "word-counts")
+    return words, pairs.where((F.col("a") >= min_count) & F.col("w2").isNotNull())
 
 
 def _scored_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -135,9 +129,8 @@ def collocations(
     frequency and then in the order of their bytes.
     """
     pieces = _pieces(docs, text, lang)
-    counted = _counted(pieces, min_count)
-    words = counted.where("w2 is null").select("lang", "w1", "a")
-    pairs = stored(_scored_pairs(counted.where("w2 is not null"), words.where(F.col("a") >= min_count)), "pairs")
+    words, frequent = _counted(pieces, min_count)
+    pairs = stored(_scored_pairs(frequent, words.where(F.col("a") >= min_count)), "pairs")
     by_bound = [F.desc("bound"), F.desc("a"), F.col("w1"), F.col("w2")]
     by_score = [F.desc("score"), F.desc("a"), F.expr(_PHRASE)]
 
