@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 RANGES = 256
 
 
-def quantiles(counts: DataFrame, key: str, value: str, n: str, at: Sequence[float], ranges: int = RANGES) -> DataFrame:
-    """``key`` and ``quantiles``: for each q of ``at`` the value at place q * (rows - 1), counted from 0.
+def running_totals(counts: DataFrame, key: str, value: str, n: str, ranges: int = RANGES) -> DataFrame:
+    """For each key ``k`` and value ``x``: ``n``, the total ``end`` up to it, and the key's total ``rows``.
 
-    Between two places the values are interpolated linearly. ``counts`` has one
-    or more rows for each key and value, with their frequency ``n``; nulls are
-    left out, and a key without values has no row. There are few keys.
+    ``counts`` has one or more rows for each key and value, with their frequency
+    ``n``; nulls are left out. There are few keys.
     """
     each = counts.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("k"), F.col(value).cast("double").alias("x")).agg(
         F.sum(n).alias("n")
@@ -36,7 +35,19 @@ def quantiles(counts: DataFrame, key: str, value: str, n: str, at: Sequence[floa
     earlier = Window.partitionBy("k").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("k", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
     inside = Window.partitionBy("k", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = placed.join(F.broadcast(starts), ["k", "range"]).withColumn("end", F.col("start") + F.sum("n").over(inside))
+    return placed.join(F.broadcast(starts), ["k", "range"]).select(
+        "k", "x", "n", "rows", (F.col("start") + F.sum("n").over(inside)).alias("end")
+    )
+
+
+def quantiles(counts: DataFrame, key: str, value: str, n: str, at: Sequence[float], ranges: int = RANGES) -> DataFrame:
+    """``key`` and ``quantiles``: for each q of ``at`` the value at place q * (rows - 1), counted from 0.
+
+    Between two places the values are interpolated linearly. ``counts`` has one
+    or more rows for each key and value, with their frequency ``n``; nulls are
+    left out, and a key without values has no row. There are few keys.
+    """
+    ranked = running_totals(counts, key, value, n, ranges)
     found = []
     for i, q in enumerate(at):
         place = F.lit(float(q)) * (F.col("rows") - 1)

@@ -17,6 +17,7 @@ from tenure.functions.time import elapsed_days, is_unreadable, parse_utc, plus
 from tenure.operators import cohort
 from tenure.operators.as_of import totals_before
 from tenure.operators.cohort import Roles
+from tenure.operators.drift import category_drift, numeric_drift
 from tenure.operators.ranking import gap_days, rank_events
 from tenure.session import content_path, output_path
 from tenure.sources.snapshots import latest_snapshots
@@ -284,6 +285,39 @@ def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def drift_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of each monthly cohort's features from those of all contributors with a known outcome.
+
+    Cohorts that move away from the rows a model was trained on tell when to
+    train it again; the newest cohorts count although their outcomes are open.
+    """
+    from tenure.functions.time import utc_date
+
+    numeric = ["frac_merged", "avg_days_between_prs", "days_to_reach_Nth_pr"]
+    _, cut = _cutoffs(spark, folder)
+    rows = rename_features(cut).select(
+        F.trunc(utc_date("cutoff"), "month").alias("cohort_month"), (~F.col("censored")).alias("known"),
+        "author_association", *numeric,
+    )
+    totals = rows.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("contributors"), F.count_if(~F.col("known")).alias("open"),
+        *[F.avg(f).alias(f) for f in numeric],
+    )
+    known = rows.where("known").agg(*[F.avg(f).alias(f"known_{f}") for f in numeric])
+    none = F.lit(None).cast("double")
+    lines = [F.struct(F.lit(f).alias("feature"), F.col(f).alias("mean"), F.col(f"known_{f}").alias("training_mean")) for f in numeric]
+    lines.append(F.struct(F.lit("author_association").alias("feature"), none.alias("mean"), none.alias("training_mean")))
+    distances = numeric_drift(rows, "cohort_month", "known", numeric).unionByName(
+        category_drift(rows, "cohort_month", "known", "author_association")
+    )
+    return (
+        totals.crossJoin(F.broadcast(known))  # one row of means
+        .select("cohort_month", "contributors", "open", F.inline(F.array(*lines)))
+        .join(distances, ["cohort_month", "feature"], "left")
+        .select("cohort_month", "feature", "contributors", "open", "mean", "training_mean", "distance")
+    )
+
+
 ORDER_ROLES = Roles(
     entity=("o_custkey",),
     ts="o_orderdate",

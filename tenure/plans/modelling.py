@@ -24,6 +24,7 @@ from tenure.operators import metrics as MT
 from tenure.operators import models as M
 from tenure.operators import sampling as S
 from tenure.operators import tuning as TU
+from tenure.operators.backtest import backtest
 from tenure.plans.contributors import contributor_dataset, load_pr_events
 from tenure.plans.dataset_profile import preprocess
 from tenure.session import content_path
@@ -425,6 +426,12 @@ def release_untuned_model(spark: SparkSession, folder: str, spec: M.Spec = UNTUN
     )
 
 
+def backtest_by_year(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> DataFrame:
+    """Scores of the untuned model for each year's new contributors, trained on outcomes known before it."""
+    rows = preprocess(contributor_dataset(load_pr_events(spark, folder), success_as_of=True, keep_cutoff=True))
+    return backtest(_write_once(rows, content_path(spark, folder, "backtest_input")), spec, PARALLELISM)
+
+
 def score_open_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of contributors whose outcome window is still open, with the saved final model."""
     model = final_model(spark, folder)

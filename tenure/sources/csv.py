@@ -12,6 +12,8 @@ times are written with microseconds and their zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     )
 
 
+#: Words that other tools write for a missing value; the empty text is one of them.
+NULL_WORDS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_csv_with_null_words(
+    spark: SparkSession, path: str, schema: T.StructType, null_words: Sequence[str] = NULL_WORDS
+) -> DataFrame:
+    """Read CSV in which any of ``null_words`` stands for a missing value, quoted or not.
+
+    Only a field that is exactly such a word becomes null: case and spaces
+    count. Other text is returned unchanged. Fields are read as text first, so
+    the words are recognised in columns of every type; a field that then does not
+    fit its type is an error.
+    """
+    text = read_csv(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    return text.select(*[
+        F.when(~q(f.name).isin(*null_words), q(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
 def csv_schema(df: DataFrame) -> T.StructType:
     """Schema of ``csv_ready(df)``: nested types become strings."""
     return T.StructType([
