@@ -426,6 +426,20 @@ def release_untuned_model(spark: SparkSession, folder: str, spec: M.Spec = UNTUN
     )
 
 
+def early_model_path(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> str:
+    """Where the model for brand-new contributors is saved; it is trained first if it is not there yet.
+
+    When a contributor is scored at their third PR, later merges are unknown, so
+    the training rows count only merges up to that time as well.
+    """
+    path = content_path(spark, folder, "models", "early")
+    if read_if_written(spark, path + "/metadata", "text") is None:
+        rows = preprocess(contributor_dataset(load_pr_events(spark, folder), success_as_of=True))
+        rows = _write_once(S.stratified_split(rows, seed=SEED), content_path(spark, folder, "early_split"))
+        _refit(spec, rows.where(F.col("split").isin("train", "validation"))).write().overwrite().save(path)
+    return path
+
+
 def backtest_by_year(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> DataFrame:
     """Scores of the untuned model for each year's new contributors, trained on outcomes known before it."""
     rows = preprocess(contributor_dataset(load_pr_events(spark, folder), success_as_of=True, keep_cutoff=True))
