@@ -158,11 +158,18 @@ def container_text(found: list[Block], container: str) -> str:
 
 
 def page_text(page: str, container: str | None) -> str:
-    """Text of the host's container, or of the page's own where that holds clearly more."""
+    """Text of the host's container, or of the page's own where they differ clearly.
+
+    The host's may hold a little less than the page's own container. It may hold
+    more only on pages without an article element, whose own container can miss a
+    part of the article.
+    """
     found = page_blocks(page)
     own = container_text(found, best_container(found)[0])
     text = "" if container is None else container_text(found, container)
-    return text if len(text) >= NEARLY_ALL * len(own) else own
+    marked = any(name.split(".")[0] in ("article", "main") for path, _ in found for name in path)
+    most = len(own) if marked else len(own) / NEARLY_ALL
+    return text if NEARLY_ALL * len(own) <= len(text) <= most else own
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +178,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             container, size = best_container(page_blocks(page or ""))
             if size:
-                votes[host, container] += size
+                votes[host, container] += 1
         rows = [(host, container, n) for (host, container), n in votes.items()]
         yield pa.RecordBatch.from_pylist(
             [dict(zip(("host", "container", "votes"), r)) for r in rows],

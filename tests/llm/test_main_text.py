@@ -40,3 +40,15 @@ def test_whole_text_without_an_article_element(spark):
     got = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
     lead, story, longer = lead.strip(), story.strip(), (story * 9).strip()
     assert got == {0: f"{lead}\n\n{story}", 1: story, 2: f"{lead}\n\n{story}", 3: longer, 4: lead}
+
+
+def test_a_long_page_does_not_change_the_others(spark):
+    story = "story " * 60
+    page = f"<body><div class=box>Weather: sunny</div><article>{story}</article><div class=box>Top ten cars</div></body>"
+    long = f"<body><p>{'other words ' * 900}</p><p>{'and more ' * 900}</p></body>"
+    rows = [(i, "http://e.example/", page) for i in range(3)] + [(3, "http://e.example/", long)]
+    for some in (rows, rows[2:]):
+        df = spark.createDataFrame(some, "page_id long, url string, html string")
+        got = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+        assert got.pop(3) == f"{('other words ' * 900).strip()}\n\n{('and more ' * 900).strip()}"
+        assert set(got.values()) == {story.strip()}
