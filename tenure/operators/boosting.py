@@ -33,10 +33,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import keyword_only
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -355,3 +355,20 @@ class BoostedTreesModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultPar
         return df.withColumn("__chance", p).withColumn(
             "probability", array_to_vector(F.array(1 - F.col("__chance"), F.col("__chance")))
         ).drop("__chance")
+
+
+class BoostedTrees(Estimator, HasFeaturesCol, HasLabelCol):
+    """One model of :func:`boost`, as a stage of a pipeline."""
+
+    @keyword_only
+    def __init__(self, featuresCol="features", labelCol="label", trees=100, depth=6, rate=0.3):
+        super().__init__()
+        self.trees, self.depth, self.rate = trees, depth, rate
+        self._set(featuresCol=featuresCol, labelCol=labelCol)
+
+    def _fit(self, df: DataFrame) -> BoostedTreesModel:
+        column = self.getFeaturesCol()
+        bins = find_bins(df, column)
+        every = tuple(range(len(bins.cuts)))
+        found = boost(df.withColumn("fold", F.lit(0)), [Setting(self.depth, self.rate, every)], [self.trees], bins, column, self.getLabelCol())
+        return BoostedTreesModel.of(found.trees[0], self.rate, list(every), bins, column)

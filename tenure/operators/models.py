@@ -122,6 +122,10 @@ class Spec:
                 depth=int(p.get("depth", 6)), rate=float(p.get("rate", 0.3)),
                 scalePos=bool(p.get("scale_pos", False)), seed=int(p.get("seed", 42)),
             )
+        if self.kind == "binned_trees":
+            from tenure.operators.boosting import BoostedTrees
+
+            return BoostedTrees(featuresCol=features_col, labelCol=label_col, **p)
         raise ValueError(self.kind)
 
 

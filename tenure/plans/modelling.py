@@ -39,6 +39,8 @@ BOOSTED_GRID = [
 ]
 PARALLELISM = 8
 UNTUNED = M.Spec("boosted_trees", "4", {"trees": 100, "depth": 6, "rate": 0.3})
+#: The same settings for models that are refitted often: grown in one job instead of one per tree level.
+REFITTED = M.Spec("binned_trees", "4", dict(UNTUNED.params))
 
 _written: set[str] = set()
 
@@ -426,7 +428,7 @@ def release_untuned_model(spark: SparkSession, folder: str, spec: M.Spec = UNTUN
     )
 
 
-def early_model_path(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> str:
+def early_model_path(spark: SparkSession, folder: str, spec: M.Spec = REFITTED) -> str:
     """Where the model for brand-new contributors is saved; it is trained first if it is not there yet.
 
     When a contributor is scored at their third PR, later merges are unknown, so
@@ -440,7 +442,7 @@ def early_model_path(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -
     return path
 
 
-def backtest_by_year(spark: SparkSession, folder: str, spec: M.Spec = UNTUNED) -> DataFrame:
+def backtest_by_year(spark: SparkSession, folder: str, spec: M.Spec = REFITTED) -> DataFrame:
     """Scores of the untuned model for each year's new contributors, trained on outcomes known before it."""
     rows = preprocess(contributor_dataset(load_pr_events(spark, folder), success_as_of=True, keep_cutoff=True))
     return backtest(_write_once(rows, content_path(spark, folder, "backtest_input")), spec, PARALLELISM)

@@ -29,8 +29,10 @@ SCHEMA = (
 )
 
 
-def test_later_outcomes_change_no_earlier_model(spark):
-    spec = Spec("logistic", "4", {"c": 1.0})
+@pytest.mark.parametrize("spec", [
+    Spec("logistic", "4", {"c": 1.0}), Spec("binned_trees", "4", {"trees": 20, "depth": 3, "rate": 0.3}),
+])
+def test_later_outcomes_change_no_earlier_model(spark, spec):
     real, turned = (made_rows(f) for f in (int, lambda back: 1 - back))
     got, other = (
         {r["year"]: r for r in backtest(spark.createDataFrame(rows, SCHEMA), spec).collect()} for rows in (real, turned)
