@@ -13,10 +13,10 @@ the order of both texts, so the measure follows edits, not mere vocabulary.
    key's most typical text, the one that shares most keys with others. Texts
    that are still outside the key's largest group then meet a few members of that
    group and a few of each other, chosen anew for every key and step, and each
-   step takes :data:`GROWTH` times as many. The search ends when every pair of
-   a key is compared or in one group, or when :data:`PATIENCE` comparisons bring
-   less than one link. So the work grows with the number of texts, not with the
-   square of a group; ``exact=True`` goes on until no pair is left.
+   step takes :data:`GROWTH` times as many. When :data:`PATIENCE` comparisons
+   bring less than one link, the last step takes all texts that are left. So every
+   two texts of a key are compared or in one group at the end, and texts that a
+   step has linked are spared the pairs among them.
 4. Connected components of the links are the groups.
 
 Defined cases: null and empty texts equal each other, so they form one group.
@@ -43,8 +43,12 @@ SAMPLES = 24
 LENGTH = 5
 #: How many times more representatives a key has from one step to the next.
 GROWTH = 4
-#: Comparisons that must bring a link for the search to go on.
+#: Comparisons that must bring a link for another step with a few representatives.
 PATIENCE = 1000
+#: More representatives than any key has texts.
+EVERY = 1 << 40
+#: Marks of a text, in bits; with more of them, fewer pairs are compared in vain.
+MARKS = 1024
 #: Texts of a key that one task compares others with.
 BLOCK_TEXTS = 1000
 
@@ -68,13 +72,13 @@ def order_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, of which each shingle sets one.
+    """:data:`MARKS` bits, of which each shingle sets one.
 
     Every bit that only one of two texts has stands for a shingle of it without
     a match, so too many such bits rule a pair out before its texts are read.
     """
-    bits = np.zeros(256, np.uint8)
-    bits[(label_repeats(shingles) & np.uint64(255)).astype(np.intp)] = 1
+    bits = np.zeros(MARKS, np.uint8)
+    bits[(label_repeats(shingles) & np.uint64(MARKS - 1)).astype(np.intp)] = 1
     return np.packbits(bits).view(np.int64)
 
 
@@ -147,7 +151,7 @@ def _shared(slots: DataFrame) -> DataFrame:
 
 def _possible(a: str, b: str, similarity: float) -> Column:
     """Whether the marks of ``a`` that ``b`` lacks leave enough shingles for a near duplicate."""
-    lacking = " + ".join(f"bit_count({a}.marks[{i}] & ~{b}.marks[{i}])" for i in range(4))
+    lacking = " + ".join(f"bit_count({a}.marks[{i}] & ~{b}.marks[{i}])" for i in range(MARKS // 64))
     return F.expr(f"{lacking} <= {a}.n - {similarity / (1 + similarity)}D * ({a}.n + {b}.n) + 0.001D")
 
 
@@ -203,11 +207,12 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, exact: bool = False
+    docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, exact: bool = True
 ) -> DataFrame:
     """One row per document: ``id`` and ``group_id``, the smallest id of its group.
 
-    With ``exact`` no two texts that share a key stay apart without being compared.
+    No two texts that share a key stay apart without being compared. Without
+    ``exact`` the last step is left out, which can miss links of unusual texts.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id).cast("long").alias("id"), whole(text).alias("text"))
@@ -236,10 +241,12 @@ def near_duplicate_groups(
         found = links.count() if compared else 0
         if found:
             roots = components(roots.toDF("a", "b").union(links))
-        if not exact and compared > PATIENCE * (found + 1):
-            break
         members = members.where(F.col("size") > representatives + 1)
         representatives *= GROWTH
+        if compared > PATIENCE * (found + 1):
+            if not exact:
+                break
+            representatives = EVERY
     return (
         sketched.select("id", "content")
         .join(nodes.select("content", "node"), "content")

@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from tenure.llm.near_duplicates import alignment, keep_one_per_group, near_duplicate_groups
+from tenure.llm.near_duplicates import alignment, keep_one_per_group, near_duplicate_groups, order_keys
 from tenure.llm.shingles import shingle_hashes
 
 
@@ -73,13 +73,20 @@ def test_representatives_find_nearly_all_groups(spark):
     rng = random.Random(7)
     words = [f"v{j}" for j in range(150)]
     texts = [" ".join(edited(rng, words, rng.choice([2, 3, 4, 5, 9]))) for _ in range(700)]
+    hashes, at = shingle_hashes(pa.array(texts))
+    shingles = [hashes[i:j] for i, j in zip(at[:-1], at[1:])]
+    keys = [set(order_keys(x).tolist()) for x in shingles]
+    every = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if every[i] != every[j] and keys[i] & keys[j] and alignment(shingles[i], shingles[j]) >= 0.8:
+                low, high = sorted((every[i], every[j]))
+                every = [low if r == high else r for r in every]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    every = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df, exact=True).collect()}
     found = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df).collect()}
-    linked = [i for i in every if every[i] != i]
+    linked = [i for i in found if every[i] != i]
     assert len(linked) > 300
-    assert sum(found[i] == every[i] for i in linked) >= 0.9 * len(linked)
-    assert all(every[i] == every[j] for i, j in found.items())
+    assert [found[i] for i in range(len(texts))] == every
 
 
 def test_kept_documents_with_missing_and_repeated_ids(spark):
