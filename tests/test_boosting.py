@@ -76,3 +76,16 @@ def test_equals_growing_one_model_at_a_time(spark, tmp_path, monkeypatch, block_
             scored = BoostedTreesModel.load(f"{tmp_path}/model{m}").transform(df).select("id", vector_to_array("probability")[1].alias("p"))
             for r in scored.collect():
                 assert math.log(r["p"] / (1 - r["p"])) == pytest.approx(score[r["id"]], abs=1e-4)
+
+
+def test_equal_rows_take_no_job_per_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+    rows = [([float(i % 4), float(i % 3)], int(i % 5 < i % 4), i % 3) for i in range(120)]
+    df = spark.createDataFrame(rows, "x array<double>, label int, fold int").select(array_to_vector("x").alias("features"), "label", "fold")
+    bins = find_bins(df, "features")
+    spark.sparkContext.setJobGroup("equal-rows", "boosting of equal rows")
+    found = boost(df, [Setting(2, 0.3, (0, 1)), Setting(2, 0.3, (0, 1), 1)], [20], bins)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found.trees[0]) == 20
+    assert found.counts[20][:, 0].sum() == 0 < found.counts[20][:, 1].sum()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("equal-rows")) < 20
