@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tenure.operators import boosting
 from tenure.operators.boosting import BoostedTreesModel, Setting, boost, find_bins
+from tenure.session import kept
 
 SETTINGS = [
     Setting(1, 0.5, (0, 1, 2), None), Setting(3, 0.3, (0, 1, 2), None, 0.5), Setting(3, 0.3, (0, 2), 1), Setting(2, 1.0, (1,), 0, 2.0),
@@ -91,6 +93,22 @@ def test_equal_rows_take_no_job_per_tree(spark, monkeypatch):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("equal-rows")) < 20
 
 
+def test_models_are_dealt_by_features_and_depth():
+    settings = [Setting(d, 0.1, f, fold) for d in (2, 4) for f in ((0,), (0, 1, 2)) for fold in (None, 0, 1)]
+    groups = boosting._groups(settings, 4)
+    assert sorted(sum(groups, [])) == list(range(len(settings)))
+    assert [{(settings[m].depth, settings[m].features) for m in g} for g in groups] == [
+        {(4, (0, 1, 2))}, {(4, (0,))}, {(2, (0, 1, 2))}, {(2, (0,))},
+    ]
+
+
+def test_kept_table_has_no_empty_partitions(spark):
+    counts = spark.range(1000).repartition(4).groupBy((F.col("id") % 50).alias("k")).count()
+    table = kept(counts)
+    assert table.rdd.getNumPartitions() == 1
+    assert sorted(table.collect()) == sorted(counts.collect())
+
+
 def test_every_group_of_models_has_its_own_task(spark):
     groups = [[i, i + 30] for i in range(30)]
     dealt = boosting._dealt(spark.sparkContext.parallelize(["block"], 1), groups)
