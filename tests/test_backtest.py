@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tenure.operators import features
 from tenure.operators.backtest import backtest
 from tenure.operators.models import Spec
 
@@ -47,3 +48,12 @@ def test_later_outcomes_change_no_earlier_model(spark, spec):
     # the model of 2022 still expects short gaps to come back, so turned outcomes are all missed
     assert other[2022]["f1"] < 0.1
     assert backtest(spark.createDataFrame([], SCHEMA), spec).count() == 0
+
+
+def test_features_of_all_years_are_scored_together(spark, monkeypatch):
+    scored = []
+    real = features._information
+    monkeypatch.setattr(features, "_information", lambda *a, **k: scored.append(1) or real(*a, **k))
+    lines = backtest(spark.createDataFrame(made_rows(int), SCHEMA), Spec("logistic", "2", {"c": 1.0})).collect()
+    assert sum(r["f1"] is not None for r in lines) == 2
+    assert len(scored) == 1
