@@ -11,9 +11,11 @@ anchors. Neighbouring strings mostly share an anchor and travel as one passage.
 
 1. Each document names its anchors and the hash of each passage. Anchors of two
    documents or more are shared; all other strings are unique and stay where they
-   are. The first document that has a passage sends it on.
-2. The passages of shared anchors are dealt to shards by anchor. A shard sorts all suffixes of its
-   passages by induced sorting (:mod:`tenure.llm.suffixes`). Equal strings are
+   are. The first document that has a passage sends it on. Where all documents have
+   the same passage around an anchor, its name is enough: all its strings belong to
+   the first document.
+2. The passages of shared anchors are dealt to shards by anchor. Where an anchor has several, a shard sorts all
+   suffixes of these passages by induced sorting (:mod:`tenure.llm.suffixes`). Equal strings are
    neighbours there, with a common prefix of at least their length, and belong
    to the first document among them.
 3. A document keeps its strings without a shared anchor and those that the
@@ -56,6 +58,8 @@ GROUP_BYTES = 32_000_000
 SHARD_BYTES = 400_000
 #: Between passages; no byte of UTF-8.
 _BREAK = 255
+#: What the first document with a passage sends on: its name if no other passage has the anchor, else its text as well.
+_NAME, _TEXT = 1, 2
 
 _FACTORS = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
 _INVERSE = np.uint64(pow(int(_FACTORS[3]), -1, 1 << 64))
@@ -178,10 +182,10 @@ def _name_anchors(groups: int) -> Callable:
 
 
 def _share_anchors(key: tuple, table: pa.Table) -> pa.Table:
-    """The anchors of a group that two documents have, for each of them, and whether it is the first with a passage."""
+    """The anchors of a group that two documents have, for each of them, and what the first with a passage sends on."""
     marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32)
     ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-    sends = np.zeros(len(marks), bool)
+    sends = np.zeros(len(marks), np.int8)
     if key[0].as_py() >= 0:
         contents = np.frombuffer(b"".join(table.column("contents").to_pylist()), np.uint64)
         order = np.argsort(marks)
@@ -192,8 +196,12 @@ def _share_anchors(key: tuple, table: pa.Table) -> pa.Table:
         marks, ids, contents = marks[kept], ids[kept], contents[kept]
         order = np.lexsort((ids, contents, marks))
         marks, ids, contents = marks[order], ids[order], contents[order]
-        sends = np.ones(len(marks), bool)
-        sends[1:] = (marks[1:] != marks[:-1]) | (contents[1:] != contents[:-1])
+        anchor = np.ones(len(marks), bool)
+        anchor[1:] = marks[1:] != marks[:-1]
+        passage = anchor.copy()
+        passage[1:] |= contents[1:] != contents[:-1]
+        several = np.bincount(np.cumsum(anchor) - 1, passage) > 1
+        sends = np.where(passage, np.where(several[np.cumsum(anchor) - 1], _TEXT, _NAME), 0).astype(np.int8)
     return pa.table({"id": ids, "mark": marks.view(np.int32), "sends": sends})
 
 
@@ -216,11 +224,13 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The passages that documents send on."""
     for batch in batches:
         for part in blocks(batch, "text"):
-            ids, known = np.asarray(part.column("id")), _known(part, "sent")
+            ids, sent, named = np.asarray(part.column("id")), _known(part, "sent"), _known(part, "named")
             raw, _ = _bytes_of(part.column("text"))
             for found in passages(part.column("text")):
-                found = Passages(*[x[_shared(found, known)] for x in found])
-                size = found.strings + LENGTH - 1
+                text = _shared(found, sent)
+                goes = text | _shared(found, named)
+                found, text = Passages(*[x[goes] for x in found]), text[goes]
+                size = np.where(text, found.strings + LENGTH - 1, 0)
                 ends = np.cumsum(size)
                 data = raw[np.repeat(found.start - ends + size, size) + np.arange(size.sum())]
                 yield pa.RecordBatch.from_arrays(
@@ -231,7 +241,23 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sort_shard(table: pa.Table) -> pa.Table:
-    """For each passage of a shard, which of its strings belong to the passage's document."""
+    """For each passage of a shard, which of its strings belong to the first document that has it."""
+    anchor, content, id = (np.asarray(table.column(name).combine_chunks()) for name in ("anchor", "content", "id"))
+    order = np.lexsort((id, content, anchor))
+    anchor, content = anchor[order], content[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+    order, anchor = order[new], anchor[new]
+    alone = np.ones(len(order), bool)
+    alone[1:] = anchor[1:] != anchor[:-1]
+    alone[:-1] &= alone[1:]
+    undivided = table.select(["id", "content"]).take(order[alone])
+    undivided = undivided.append_column("kept", pa.array(np.full(len(undivided), -1)))
+    several = table.take(order[~alone])
+    return pa.concat_tables([undivided, _sort_passages(several)]) if len(several) else undivided
+
+
+def _sort_passages(table: pa.Table) -> pa.Table:
     rows = table.select(["passage", "content", "id"]).combine_chunks()
     column = rows.column("passage").chunk(0).cast(pa.large_binary())
     raw, at = _bytes_of(column)
@@ -306,22 +332,23 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = (
         texts.select("id", "text").mapInArrow(_name_anchors(max(parts, size // GROUP_BYTES)), "group long, marks binary, contents binary, ids binary")
-        .groupBy("group").applyInArrow(_share_anchors, "id long, mark int, sends boolean")
+        .groupBy("group").applyInArrow(_share_anchors, "id long, mark int, sends byte")
         .groupBy("id").agg(
-            F.collect_list("mark").alias("marks"), F.collect_list(F.when(F.col("sends"), F.col("mark"))).alias("sent")
+            F.collect_list("mark").alias("marks"),
+            *[F.collect_list(F.when(F.col("sends") == what, F.col("mark"))).alias(name) for name, what in (("sent", _TEXT), ("named", _NAME))],
         )
     )
     marks = stored(marks, "shared-anchors")
     sent = marks.agg(F.sum(F.size("sent"))).first()[0] or 0
     shards = max(parts, sent * (LENGTH + SPAN // 2) // SHARD_BYTES)
     owned = (
-        texts.select("id", "text").join(marks.where(F.size("sent") > 0).select("id", "sent"), "id")
+        texts.select("id", "text").join(marks.where((F.size("sent") > 0) | (F.size("named") > 0)).select("id", "sent", "named"), "id")
         .mapInArrow(_cut_passages, "anchor long, content long, passage binary, id long")
         .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(_sort_shard, "id long, content long, kept long")
         .groupBy("id").agg(F.collect_list(F.struct("content", "kept")).alias("owned"))
     )
     owned = stored(owned, "owned-strings")
-    cut = texts.join(marks.drop("sent"), "id", "left").join(owned, "id", "left").select("row", "text", "marks", "owned")
+    cut = texts.join(marks.drop("sent", "named"), "id", "left").join(owned, "id", "left").select("row", "text", "marks", "owned")
     row = docs.schema[id].dataType.simpleString()
     return cut.mapInArrow(_cut_out, f"row {row}, kept binary, spans array<struct<start: long, stop: long>>").select(
         F.col("row").alias(id),

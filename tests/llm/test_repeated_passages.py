@@ -68,3 +68,14 @@ def test_long_texts_are_cut_alike_beside_other_texts(monkeypatch, piece):
     assert cut(texts) == alone
     for i, text in enumerate(texts):
         assert sum(n for _, _, row, n in alone if row == i) == max(len(text.encode()) - 49, 0)
+
+
+def test_text_travels_only_where_an_anchor_has_several_passages():
+    def sent(*texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+        named = pa.Table.from_batches(repeated_passages._name_anchors(1)(iter([batch])))
+        return set(repeated_passages._share_anchors((pa.scalar(0),), named)["sends"].to_pylist())
+
+    text = some_texts()[0]
+    assert sent(text, text) == {0, 1}
+    assert 2 in sent(text, text[: len(text) // 2])
