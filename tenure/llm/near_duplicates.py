@@ -13,11 +13,14 @@ the order of both texts, so the measure follows edits, not mere vocabulary.
    key's most typical text, the one that shares most keys with others. Texts
    that are still outside the key's largest group then meet a few members of that
    group and a few of each other, chosen anew for every key and step, and each
-   step takes :data:`GROWTH` times as many. When :data:`PATIENCE` comparisons
-   bring less than one link, the last step takes all texts that are left. So every
-   two texts of a key are compared or in one group at the end, and texts that a
-   step has linked are spared the pairs among them.
-4. Connected components of the links are the groups.
+   step takes :data:`GROWTH` times as many.
+4. When :data:`PATIENCE` comparisons bring less than one link, the last step takes all
+   texts of keys that still hold several groups. Near duplicates share most shingles, so
+   with the shingles of all texts in one order, the rare ones first, the first that two of
+   them share has most of either text behind it. Only pairs with such a shingle are
+   compared. Texts that merely have a long passage in common do not meet, however many
+   they are, and no near duplicates are left out.
+5. Connected components of the links are the groups.
 
 Defined cases: null and empty texts equal each other, so they form one group.
 Other texts without words match only their equals. Texts of fewer than five words match only texts with the
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenure.llm.components import components
@@ -45,11 +48,9 @@ LENGTH = 5
 GROWTH = 4
 #: Comparisons that must bring a link for another step with a few representatives.
 PATIENCE = 1000
-#: More representatives than any key has texts.
-EVERY = 1 << 40
 #: Marks of a text, in bits; with more of them, fewer pairs are compared in vain.
 MARKS = 1024
-#: Texts of a key that one task compares others with.
+#: Texts of a key or shingle that one task compares others with.
 BLOCK_TEXTS = 1000
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -161,15 +162,33 @@ def _chosen(count: str, representatives: int, salt: int) -> Column:
     return part * F.col(count) < representatives
 
 
+def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members with the ``root`` of their group so far."""
+    return members.join(roots.select(F.col("id").alias("node"), "root"), "node", "left").withColumn(
+        "root", F.coalesce("root", "node")
+    )
+
+
+def _meet(early: DataFrame, later: DataFrame, possible: Column) -> DataFrame:
+    """The pairs ``a`` and ``b`` of texts ``l`` and ``m`` with a common key that are in different groups and ``possible``.
+
+    The later texts are dealt to the ``blocks`` of their key, which spreads a large key over many tasks.
+    """
+    early = early.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    later = later.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    pairs = (
+        early.alias("l").join(later.alias("m"), ["key", "block"]).where("m.root != l.root").where(possible)
+        .select(F.least("l.node", "m.node").alias("a"), F.greatest("l.node", "m.node").alias("b")).distinct()
+    )
+    return stored(pairs, "pairs")
+
+
 def _pairs(members: DataFrame, roots: DataFrame, representatives: int, similarity: float) -> DataFrame:
     """The texts outside the largest group of their key, each with representatives of other groups.
 
-    Texts of the largest group never need to meet. The others are dealt to
-    blocks, which spreads a large key over many tasks.
+    Texts of the largest group never need to meet.
     """
-    members = members.join(roots.select(F.col("id").alias("node"), "root"), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
+    members = _placed(members, roots)
     groups = (
         members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("texts"), F.max("typical").alias("typical"))
         .groupBy("key").agg(
@@ -182,18 +201,45 @@ def _pairs(members: DataFrame, roots: DataFrame, representatives: int, similarit
     inside = F.col("root") == F.col("largest")
     # in the first step every text is a group of its own, and the largest one is the most typical text
     others = _chosen("outer", representatives, representatives) if representatives > 1 else F.lit(False)
-    early = members.where(
-        (inside & _chosen("inner", representatives, representatives)) | (~inside & others)
-    ).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    later = members.where(~inside).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-    pairs = (
-        early.alias("l").join(later.alias("m"), ["key", "block"])
-        .where("m.root != l.root")
-        .where(F.expr(f"least(l.n, m.n) >= {similarity} * greatest(l.n, m.n)"))
-        .where(_possible("l", "m", similarity) & _possible("m", "l", similarity))
-        .select(F.least("l.node", "m.node").alias("a"), F.greatest("l.node", "m.node").alias("b")).distinct()
+    early = members.where((inside & _chosen("inner", representatives, representatives)) | (~inside & others))
+    alike = F.expr(f"least(l.n, m.n) >= {similarity} * greatest(l.n, m.n)")
+    return _meet(early, members.where(~inside), alike & _possible("l", "m", similarity) & _possible("m", "l", similarity))
+
+
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in blocks(batch, "text"):
+            shingles, starts = shingle_hashes(part.column("text"))
+            n = np.diff(starts)
+            each = [label_repeats(shingles[i:j]) for i, j in zip(starts[:-1], starts[1:])]
+            rows = pa.array(np.repeat(np.arange(len(n)), n))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(rows) for c in ("node", "root", "content")), pa.array(np.repeat(n, n)),
+                 pa.array(np.concatenate(each).view(np.int64))],
+                ["node", "root", "content", "n", "key"],
+            )
+
+
+def _last_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs that can be near duplicates among the texts whose keys hold several groups.
+
+    ``rest`` tells how many shingles of a text come no earlier than this one in the
+    common order and are in other texts too. At the first shingle that two texts
+    share, both need at least as many as near duplicates of their lengths have in common.
+    """
+    members = _placed(members, roots)
+    several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = members.join(several, "key", "left_semi").select("node", "root").distinct()
+    shingles = stored(
+        texts.withColumnRenamed("id", "node").join(left, "node").withColumn("content", F.xxhash64("text"))
+        .mapInArrow(_shingled, "node long, root long, content long, n long, key long"),
+        "shingles",
     )
-    return stored(pairs, "pairs")
+    order = Window.partitionBy("node", "content").orderBy(F.desc("size"), F.desc("key"))
+    early = _shared(shingles).withColumn("rest", F.dense_rank().over(order)).where(F.col("rest") >= similarity * F.col("n") - 0.001)
+    early = _shared(early.drop("size")).withColumn("blocks", F.ceil(F.col("size") / BLOCK_TEXTS))
+    common = similarity / (1 + similarity)
+    return _meet(early, early, F.expr(f"least(l.rest, m.rest) >= {common}D * (l.n + m.n) - 0.001D"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -233,20 +279,23 @@ def near_duplicate_groups(
     members = stored(members, "members")
 
     roots = docs.sparkSession.createDataFrame([], "id long, root long")
-    representatives = 1
-    while not members.isEmpty():
-        pairs = _pairs(members, roots, representatives, similarity)
+
+    def linked(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+        """The groups after comparing the pairs, and how many pairs and links there were."""
         compared = pairs.count()
         links = _alike(pairs, texts, similarity) if compared else pairs
         found = links.count() if compared else 0
-        if found:
-            roots = components(roots.toDF("a", "b").union(links))
+        return components(roots.toDF("a", "b").union(links)) if found else roots, compared, found
+
+    representatives = 1
+    while not members.isEmpty():
+        roots, compared, found = linked(_pairs(members, roots, representatives, similarity))
         members = members.where(F.col("size") > representatives + 1)
         representatives *= GROWTH
         if compared > PATIENCE * (found + 1):
-            if not exact:
-                break
-            representatives = EVERY
+            if exact:
+                roots, _, _ = linked(_last_pairs(members, roots, texts, similarity))
+            break
     return (
         sketched.select("id", "content")
         .join(nodes.select("content", "node"), "content")

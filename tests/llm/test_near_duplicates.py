@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 
+from tenure.llm import near_duplicates
 from tenure.llm.near_duplicates import alignment, keep_one_per_group, near_duplicate_groups, order_keys
 from tenure.llm.shingles import shingle_hashes
 
@@ -89,6 +90,24 @@ def test_representatives_find_nearly_all_groups(spark):
     assert [found[i] for i in range(len(texts))] == every
 
 
+def test_texts_with_a_long_common_passage_do_not_all_meet(spark, monkeypatch):
+    compared = []
+
+    def alike(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    compare = near_duplicates._alike
+    monkeypatch.setattr(near_duplicates, "_alike", alike)
+    passage = " ".join(f"v{j}" for j in range(600))
+    texts = [f"{passage} " + " ".join(f"own{i}-{j}" for j in range(170 + i % 40)) for i in range(250)]
+    texts[240:] = [t + " end" for t in texts[:10]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df).collect()}
+    assert [got[i] for i in range(250)] == [*range(240), *range(10)]
+    assert sum(compared) < 40 * len(texts)
+
+
 def test_kept_documents_with_missing_and_repeated_ids(spark):
     rows = [(None, "only here", 1), (7, "same", 2), (7, "same", 2), (None, "same", 3), (5, "same", 4), (7, "other", 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, row int")
