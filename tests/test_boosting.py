@@ -113,3 +113,16 @@ def test_every_group_of_models_has_its_own_task(spark):
     groups = [[i, i + 30] for i in range(30)]
     dealt = boosting._dealt(spark.sparkContext.parallelize(["block"], 1), groups)
     assert dealt.glom().map(len).collect() == [1] * len(groups)
+
+
+def test_nodes_too_small_to_split_are_not_summed():
+    bins, asked = boosting.Bins([[0.5, 1.5, 2.5]]), []
+
+    def sums(tree, slots, allowed, level):
+        asked.append(len(allowed))
+        # weight, gradient and curvature of the node, the split's place, and the same sums of its left side
+        return [(0, np.array([[40.0, 1.0, 10.0, 1, 36.0, 3.0, 9.0]] if level == 0 else [[36.0, 3.0, 9.0, -1, 0, 0, 0]] * len(allowed)))]
+
+    tree, levels = boosting._grow([Setting(3, 0.1, (0,))], bins, sums)
+    assert asked == [1, 1]  # the right side has a curvature of 1, and a split needs 1 on both sides
+    assert levels == 2 and tree.cut[0, :3].tolist() == [1, -1, -1]
