@@ -3,6 +3,7 @@
 import pytest
 
 from tenure.operators.profile import histogram, preview
+from tenure.plans.modelling import _write_once
 from tenure.sources.tables import read_if_written
 
 
@@ -20,3 +21,14 @@ def test_values_on_an_edge_open_the_next_bin(spark):
     assert [r["lower"] for r in found][1] == 16.5
     assert all(r["lower"] <= v for r, v in zip(found, (0.0, 16.5, 22.0)))
     assert [r["v"] for r in preview(df, "v", 2).collect()] == [0.0, 16.5]
+
+
+def test_stored_tables_are_planned_once(spark, tmp_path):
+    made = []
+
+    def make():
+        made.append(spark.range(3))
+        return made[-1]
+
+    assert [_write_once(spark, str(tmp_path / "table"), make).count() for _ in range(3)] == [3, 3, 3]
+    assert len(made) == 1
